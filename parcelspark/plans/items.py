@@ -192,7 +192,7 @@ def normalize_handoff_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         t["auction_link"].alias("auction_link"),
         t["case_number"].alias("case_number"),
         t["county"].alias("county"),
-        F.try_to_date(t["auction_date"], F.lit("MM/dd/yyyy")).alias("auction_date"),
+        F.try_to_date(t["auction_date"], "MM/dd/yyyy").alias("auction_date"),
         relabel_auction_type(t["auction_state"]).alias("auction_state"),
         t["auction_status"].alias("auction_status"),
         repair_exponent(t["parcel_id"]).alias("parcel_id"),
