@@ -61,3 +61,14 @@ def drop_skipped(blocks: DataFrame, skip_urls: DataFrame, host_col: str = "host"
     skip = checked_broadcast(skip_keys(skip_urls))
     cond = (F.col(host_col) == skip["skip_host"]) & (F.col(url_col) == skip["skip_url"])
     return blocks.join(skip, cond, "left_anti")
+
+
+def spread_key(key: F.Column, *row_id: str) -> F.Column:
+    """Join key that is ``key`` where set, else a per-row text no real key can equal.
+
+    Rows without a key never match in a left join; giving each its own key keeps
+    them spread over the shuffle instead of piling into the one partition that
+    NULL hashes to.
+    """
+    fallback = F.concat(F.lit("\u0000no-key:"), *[F.col(c).cast("string") for c in row_id])
+    return F.coalesce(key, fallback)
