@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelspark.functions.text import strip_ws
 from parcelspark.functions.urls import host_slug
 
 # Largest lookup table that is still shipped whole to every task.
@@ -32,11 +33,13 @@ def alias_map(county_alias: DataFrame, target: str) -> DataFrame:
 
 
 def with_alias(df: DataFrame, county_col: str, county_alias: DataFrame, target: str, out: str) -> DataFrame:
-    """Add ``out`` = alias of ``county_col`` for ``target``, else the county unchanged."""
+    """Add ``out`` = alias of the trimmed ``county_col`` for ``target`` (slug compared
+    ignoring case), else the trimmed county unchanged."""
     amap = checked_broadcast(alias_map(county_alias, target))
+    county = strip_ws(county_col)
     return (
-        df.join(amap, F.lower(F.col(county_col)) == amap["county_key"], "left")
-        .withColumn(out, F.coalesce(F.col("alias"), F.col(county_col)))
+        df.join(amap, F.lower(county) == amap["county_key"], "left")
+        .withColumn(out, F.coalesce(F.col("alias"), county))
         .drop("county_key", "alias")
     )
 
