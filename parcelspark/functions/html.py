@@ -27,6 +27,16 @@ def inside(n: Column, outer: Column) -> Column:
     return (n["pos"] > outer["pos"]) & (n["pos"] <= outer["end_pos"])
 
 
+def descendants(nodes: Column, n: Column) -> Column:
+    """All descendants of ``n`` in document order.
+
+    The node array is indexed by position (element ``k`` is the node with
+    ``pos = k - 1``) and a node's descendants are the positions ``pos + 1 ..
+    end_pos``, so this is a native slice, not a scan of the page.
+    """
+    return F.slice(nodes, (n["pos"] + 2).cast("int"), (n["end_pos"] - n["pos"]).cast("int"))
+
+
 def text_of(n: Column) -> Column:
     """Visible text with white-space runs (``&nbsp;`` included) made one space."""
     return squish(n["text"])

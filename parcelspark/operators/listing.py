@@ -56,8 +56,8 @@ def calendar_pages(pages: DataFrame) -> DataFrame:
     return shredded_pages(pages.filter(is_calendar_url("url")))
 
 
-def _cell(c: Column, anchors: Column, label_capable: Column) -> Column:
-    href = H.first(F.filter(anchors, lambda a: H.inside(a, c)))
+def _cell(nodes: Column, c: Column, label_capable: Column) -> Column:
+    href = H.first(F.filter(H.descendants(nodes, c), lambda a: a["tag"] == "a"))
     return F.struct(
         c["pos"].alias("pos"),
         label_capable.alias("lbl"),
@@ -66,44 +66,48 @@ def _cell(c: Column, anchors: Column, label_capable: Column) -> Column:
     )
 
 
-def _block_cells(nodes: Column, anchors: Column, b: Column, div_layout: Column) -> Column:
+def _block_cells(nodes: Column, inner: Column, b: Column, div_layout: Column) -> Column:
     table_cells = F.transform(
-        F.filter(nodes, lambda n: H.inside(n, b) & n["tag"].isin("th", "td")),
-        lambda c: _cell(c, anchors, (c["tag"] == "th") & H.has_class(c, LABEL_CLASS)),
+        F.filter(inner, lambda n: n["tag"].isin("th", "td")),
+        lambda c: _cell(nodes, c, (c["tag"] == "th") & H.has_class(c, LABEL_CLASS)),
     )
     div_cells = F.transform(
         F.filter(
-            nodes,
+            inner,
             lambda n: (n["parent"] == b["pos"]) & (n["tag"] == "div") & ~H.has_class(n, STATUS_CLASS),
         ),
-        lambda c: _cell(c, anchors, F.lit(True)),
+        lambda c: _cell(nodes, c, F.lit(True)),
     )
     return F.when(div_layout, div_cells).otherwise(table_cells)
 
 
-def _label_index(cells: Column, labels) -> Column:
-    labels = (labels,) if isinstance(labels, (str, Column)) else labels
-    if isinstance(labels[0], Column):
-        return H.index_where(cells, lambda c: c["lbl"] & (c["text"] == labels[0]))
-    return H.index_where(cells, lambda c: c["lbl"] & c["text"].isin(*labels))
-
-
-def _value(cells: Column, labels) -> Column:
-    return F.nullif(H.after(cells, _label_index(cells, labels))["text"], F.lit(""))
+def _value_at(cells: Column, idx: Column, step: int = 1) -> Column:
+    return H.after(cells, idx, step)
 
 
 def _fields(x: Column, div_layout: Column, url_label: Column) -> Column:
     cells = x["cells"]
-    addr = _label_index(cells, "Property Address:")
-    next_label = H.after(cells, addr, 2)
+    # Label text of every label-capable cell (NULL elsewhere), searched natively.
+    labels = F.transform(cells, lambda c: F.when(c["lbl"], c["text"]))
+    texts = F.transform(cells, lambda c: c["text"])
+
+    def idx(label) -> Column:
+        return F.array_position(labels, label if isinstance(label, Column) else F.lit(label))
+
+    def value(label) -> Column:
+        return F.nullif(_value_at(cells, idx(label))["text"], F.lit(""))
+
+    addr = idx("Property Address:")
+    next_label = _value_at(cells, addr, 2)
     city = F.when(
         next_label["lbl"] & (next_label["text"] == ""),
-        F.nullif(H.after(cells, addr, 3)["text"], F.lit("")),
+        F.nullif(_value_at(cells, addr, 3)["text"], F.lit("")),
     )
-    case = _value(cells, "Case #:")
-    missing_field = F.exists(
-        F.array(*[F.lit(lab) for lab in DIV_REQUIRED_LABELS]),
-        lambda lab: F.array_position(F.transform(cells, lambda c: c["text"] == lab), True) == 0,
+    j1, j2 = idx(JUDGMENT_LABELS[0]), idx(JUDGMENT_LABELS[1])
+    judgment_idx = F.when((j1 > 0) & ((j2 == 0) | (j1 < j2)), j1).otherwise(j2)
+    case = value("Case #:")
+    missing_field = F.greatest(
+        *[F.array_position(texts, F.lit(lab)) == 0 for lab in DIV_REQUIRED_LABELS]
     )
     reason = F.when(div_layout & missing_field, F.lit("missing_field")).when(
         case.isNull(), F.lit("missing_case_number")
@@ -111,15 +115,15 @@ def _fields(x: Column, div_layout: Column, url_label: Column) -> Column:
     return F.struct(
         x["block_pos"].alias("block_pos"),
         x["status"].alias("auction_status"),
-        relabel_auction_type(_value(cells, "Auction Type:")).alias("auction_type"),
+        relabel_auction_type(value("Auction Type:")).alias("auction_type"),
         case.alias("case_number"),
-        money(_value(cells, JUDGMENT_LABELS)).alias("final_judgment_amount"),
-        _value(cells, "Parcel ID:").alias("parcel_id"),
-        H.after(cells, _label_index(cells, url_label))["href"].alias("parcel_url"),
-        H.after(cells, _label_index(cells, "Parcel ID:"))["href"].alias("parcel_id_href"),
-        _value(cells, "Property Address:").alias("property_street"),
+        money(F.nullif(_value_at(cells, judgment_idx)["text"], F.lit(""))).alias("final_judgment_amount"),
+        value("Parcel ID:").alias("parcel_id"),
+        _value_at(cells, idx(url_label))["href"].alias("parcel_url"),
+        _value_at(cells, idx("Parcel ID:"))["href"].alias("parcel_id_href"),
+        value("Property Address:").alias("property_street"),
         city.alias("city_line"),
-        money(_value(cells, "Assessed Value:")).alias("assessed_value"),
+        money(value("Assessed Value:")).alias("assessed_value"),
         F.when(div_layout, F.lit("div")).otherwise(F.lit("table")).alias("layout"),
         reason.alias("reason"),
     )
@@ -130,6 +134,8 @@ def with_blocks(pages: DataFrame, owner_rules: DataFrame) -> DataFrame:
 
     ``owner_rules`` supplies the per-host label whose link is the owner-page url
     (``Parcel ID:`` unless the rule says otherwise); it is a small broadcast table.
+    Each block reads only its own slice of the node array, so the work per page is
+    linear in its size.
     """
     rules = checked_broadcast(
         owner_rules.select(F.col("host").alias("rule_host"), F.col("owner_url_label"))
@@ -138,20 +144,18 @@ def with_blocks(pages: DataFrame, owner_rules: DataFrame) -> DataFrame:
     url_label = F.coalesce(F.nullif(F.col("owner_url_label"), F.lit("")), F.lit(DEFAULT_URL_LABEL))
     div_layout = F.coalesce(host_slug("host").isin(*DIV_LAYOUT_SLUGS), F.lit(False))
     nodes = F.col("nodes")
-    anchors = F.col("anchors")
-    raw = F.transform(
-        F.filter(nodes, lambda n: H.has_class(n, BLOCK_CLASS)),
-        lambda b, i: F.struct(
+
+    def block(b: Column, i: Column) -> Column:
+        inner = H.descendants(nodes, b)
+        status = H.first(F.filter(inner, lambda n: H.has_class(n, STATUS_CLASS)))
+        return F.struct(
             (i + 1).alias("block_pos"),
-            H.text_of(H.first(F.filter(nodes, lambda n: H.inside(n, b) & H.has_class(n, STATUS_CLASS)))).alias(
-                "status"
-            ),
-            _block_cells(nodes, anchors, b, div_layout).alias("cells"),
-        ),
-    )
-    df = df.withColumn("anchors", H.tagged(nodes, "a"))
-    df = df.withColumn("blocks", F.transform(raw, lambda x: _fields(x, div_layout, url_label)))
-    return df.drop("anchors")
+            H.text_of(status).alias("status"),
+            _block_cells(nodes, inner, b, div_layout).alias("cells"),
+        )
+
+    raw = F.transform(F.filter(nodes, lambda n: H.has_class(n, BLOCK_CLASS)), block)
+    return df.withColumn("blocks", F.transform(raw, lambda x: _fields(x, div_layout, url_label)))
 
 
 def with_pager(pages: DataFrame) -> DataFrame:
@@ -179,7 +183,7 @@ def day_boxes(pages: DataFrame) -> DataFrame:
         H.with_attr(nodes, "dayid"),
         lambda d: F.struct(
             H.attr(d, "dayid").alias("dayid"),
-            strip_ws(H.first(F.filter(nodes, lambda n: H.inside(n, d) & H.has_class(n, "CALACT")))["text"]).alias(
+            strip_ws(H.first(F.filter(H.descendants(nodes, d), lambda n: H.has_class(n, "CALACT")))["text"]).alias(
                 "n_active"
             ),
         ),

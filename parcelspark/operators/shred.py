@@ -7,7 +7,8 @@ task, so extraction needs no shuffle.
 
 A node is ``struct(pos, end_pos, depth, parent, tag, attrs, text)``:
 
-* ``pos``      position of the element in document order (0-based);
+* ``pos``      position of the element in document order (0-based); the node with
+  position ``k`` is element ``k + 1`` of the array;
 * ``end_pos``  position of its last descendant (``pos`` for a leaf), so node
   ``m`` lies inside node ``n`` exactly when ``n.pos < m.pos <= n.end_pos``;
 * ``parent``   ``pos`` of the enclosing element, -1 at the root;

@@ -20,7 +20,7 @@ from parcelspark.operators.lookup import checked_broadcast, drop_skipped, with_a
 from parcelspark.operators.shred import shred_pages
 from parcelspark.plans.seeds import read_seeds, seed_table
 from parcelspark.session import run_path
-from parcelspark.sources.tables import read_table, table_path
+from parcelspark.sources.tables import read_pages, read_table, table_path
 
 RECORD_COLUMNS = [
     "page_id", "block_pos", "host", "auction_date", "auction_status", "auction_type", "case_number",
@@ -29,7 +29,7 @@ RECORD_COLUMNS = [
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "listing_pages", ["page_id", "url", "html"])
+    return read_pages(spark, tables_dir, "listing_pages", ["page_id", "url", "html"])
 
 
 def preview_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,8 +233,8 @@ def eastern_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _both_page_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["page_id", "url", "html"]
-    return read_table(spark, tables_dir, "listing_pages", cols).unionByName(
-        read_table(spark, tables_dir, "owner_pages", cols)
+    return read_pages(spark, tables_dir, "listing_pages", cols).unionByName(
+        read_pages(spark, tables_dir, "owner_pages", cols)
     )
 
 

@@ -18,28 +18,29 @@ from parcelspark.operators import owners as O
 from parcelspark.operators.lookup import checked_broadcast, skip_keys, spread_key
 from parcelspark.operators.shred import shred_pages
 from parcelspark.plans.listing import good_blocks
-from parcelspark.sources.tables import read_table
+from parcelspark.sources.tables import read_pages, read_table
 
 NAME_COLS = ["full_name", "first_name", "last_name", "alternate_defendant_1", "alternate_defendant_2"]
 # Labels removed from owner text blocks.
 OWNER_TEXT_LABELS = ("Name(s):", "Mailing Address On File:", "Incorrect Mailing Address?", "Property Owners")
 
 
-def _owner_records(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...] = O.KINDS) -> DataFrame:
-    pages = read_table(spark, tables_dir, "owner_pages", ["page_id", "url", "fetched_at", "html"])
+def owner_records_of(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...] = O.KINDS) -> DataFrame:
+    """Owner records of the owner pages whose layout is one of ``kinds``."""
+    pages = read_pages(spark, tables_dir, "owner_pages", ["page_id", "url", "fetched_at", "html"])
     return O.owner_records(pages, read_table(spark, tables_dir, "owner_rules"), kinds)
 
 
 def extract_owner_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owner fields of every owner page by the layout rule of its county."""
-    return _owner_records(spark, tables_dir).select(
+    return owner_records_of(spark, tables_dir).select(
         "page_id", "url", "county_slug", "kind", *O.OWNER_FIELDS, "parcel_id", "assessed_value", "just_value"
     )
 
 
 def _kind_job(kind: str, columns: list[str]):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return _owner_records(spark, tables_dir, (kind,)).select("page_id", *columns)
+        return owner_records_of(spark, tables_dir, (kind,)).select("page_id", *columns)
 
     job.__name__ = f"owner_{kind}"
     job.__doc__ = f"Owner fields of the pages whose county rule is ``{kind}``."
@@ -59,27 +60,27 @@ owner_line_count = _kind_job("line_count", ["full_name", "first_name", "last_nam
 def owner_plain_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name, address, parcel id and assessed value read straight from labelled cells
     (pages of plain-layout counties and of counties without a rule)."""
-    return _owner_records(spark, tables_dir, ("plain_fields",)).select(
+    return owner_records_of(spark, tables_dir, ("plain_fields",)).select(
         "page_id", "full_name", "current_address", "parcel_id", "assessed_value"
     )
 
 
 def owner_section_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owner and assessed value from titled sections, the last qualifying row winning."""
-    return _owner_records(spark, tables_dir, ("section_rows",)).select(
+    return owner_records_of(spark, tables_dir, ("section_rows",)).select(
         "page_id", "full_name", "current_address", F.col("section_assessed").alias("assessed_value")
     )
 
 
 def owner_page_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Just value, assessed value and parcel id of every owner page."""
-    pages = read_table(spark, tables_dir, "owner_pages", ["page_id", "html"])
+    pages = read_pages(spark, tables_dir, "owner_pages", ["page_id", "html"])
     return shred_pages(pages).select("page_id", *[v.alias(k) for k, v in O.page_values().items()])
 
 
 def strip_owner_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visible body text of every owner page without the fixed labels, newlines as spaces."""
-    pages = shred_pages(read_table(spark, tables_dir, "owner_pages", ["page_id", "html"]))
+    pages = shred_pages(read_pages(spark, tables_dir, "owner_pages", ["page_id", "html"]))
     body = F.coalesce(H.first(H.tagged("nodes", "body"))["text"], F.lit(""))
     cleaned = body
     for label in OWNER_TEXT_LABELS:
@@ -121,8 +122,10 @@ def enrich(blocks: DataFrame, owners: DataFrame, owner_rules: DataFrame, skip_ur
             .otherwise(F.col(record))
         )
 
+    replaced = {"parcel_id", "assessed_value", *NAME_COLS, "current_address"}
+    carried = [c for c in blocks.columns if c not in replaced and c not in ("page_id", "block_pos", "host", "parcel_url")]
     return j.select(
-        "page_id", "block_pos", "host", "parcel_url",
+        "page_id", "block_pos", "host", "parcel_url", *carried,
         *[F.when(matched, F.col(f"owner_{c}")).alias(c) for c in (*NAME_COLS, "current_address")],
         F.when(matched, by_policy("parcel_policy", "parcel_id", "owner_parcel_id"))
         .otherwise(F.col("parcel_id")).alias("parcel_id"),
@@ -140,7 +143,7 @@ def enrich(blocks: DataFrame, owners: DataFrame, owner_rules: DataFrame, skip_ur
 def enriched_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich(
         good_blocks(spark, tables_dir),
-        _owner_records(spark, tables_dir),
+        owner_records_of(spark, tables_dir),
         read_table(spark, tables_dir, "owner_rules"),
         read_table(spark, tables_dir, "skip_urls"),
     )

@@ -17,3 +17,20 @@ def read_table(
     """Read table ``name`` from ``tables_dir``; ``columns`` prunes the scan."""
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
+
+
+def read_pages(
+    spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None
+) -> DataFrame:
+    """Read a page table so that parsing uses every core.
+
+    Parsing costs far more per byte than scanning, so a page table that arrives as
+    fewer file splits than the cluster has cores (a small or single-file table) is
+    spread round-robin over all cores. A large table already has many splits and is
+    left as scanned: it is never shuffled before parsing.
+    """
+    df = read_table(spark, tables_dir, name, columns)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
