@@ -20,6 +20,7 @@ from parcelspark.operators.lookup import checked_broadcast, drop_skipped, with_a
 from parcelspark.operators.shred import shred_pages
 from parcelspark.plans.seeds import read_seeds, seed_table
 from parcelspark.session import run_path
+from parcelspark.sources import sinks
 from parcelspark.sources.tables import read_pages, read_table, table_path
 
 RECORD_COLUMNS = [
@@ -52,19 +53,14 @@ def write_listing_blocks(spark: SparkSession, tables_dir: str) -> str:
 
     Good blocks land under ``outcome=record``, bad ones under ``outcome=quarantine``,
     so one parse of the pages serves both tables and readers prune to their half.
-    Rows are clustered by the partition columns first so each partition folder gets
-    one file per writing task range, not one per task.
+    The write is rebalanced on the partition columns (see ``sinks.write_partitioned``):
+    few files per folder, and a hot host-day is split over several tasks.
     """
     path = run_path(spark, "listing_blocks")
     blocks = all_blocks(spark, tables_dir).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "record").otherwise("quarantine")
     )
-    (
-        blocks.repartition("outcome", "host", "auction_date")
-        .write.mode("overwrite")
-        .partitionBy("outcome", "host", "auction_date")
-        .parquet(path)
-    )
+    sinks.write_partitioned(blocks, path, ["outcome", "host", "auction_date"])
     return path
 
 
@@ -94,7 +90,9 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages, blocks and failed blocks per host and day, host totals and the run total.
 
     Block counts come from each page's block array, so nothing is exploded; the
-    rollup adds the true host and run totals. The table is written per run.
+    rollup adds the true host and run totals. The table is written per run; the
+    aggregation stays parallel and only its small result (one row per host and
+    day) is moved into the single output file.
     """
     pages = preview_blocks(spark, tables_dir).select(
         "host",
@@ -109,7 +107,7 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("nf").cast("bigint").alias("n_failed"),
     )
     path = run_path(spark, "run_metrics")
-    metrics.coalesce(1).write.mode("overwrite").parquet(path)
+    metrics.repartition(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -6,6 +6,8 @@ value is a real NULL.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,11 @@ from pyspark.sql import types as T
 from parcelspark.functions.text import blank_to_null
 from parcelspark.schema import ITEM_COLUMNS
 
+# Floor on the input of one merged write task while a partitioned table is written
+# (Spark's own default is 1MB). See write_partitioned.
+WRITE_MIN_PARTITION_SIZE = "64KB"
+_MIN_PARTITION_SIZE_CONF = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 # CSV dialect of snapshots: RFC 4180 quoting, so commas, quotes and line breaks
 # inside values survive a round trip.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
@@ -70,3 +77,34 @@ def append_in_header_order(df: DataFrame, table_path: str, append_id: str,
     path = f"{table_path}/append={append_id}"
     out.write.mode("errorifexists").parquet(path)
     return path
+
+
+@contextmanager
+def _small_write_floor(spark: SparkSession):
+    """Lower the floor of merged shuffle partitions for the duration of one write."""
+    old = spark.conf.get(_MIN_PARTITION_SIZE_CONF, None)
+    spark.conf.set(_MIN_PARTITION_SIZE_CONF, WRITE_MIN_PARTITION_SIZE)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(_MIN_PARTITION_SIZE_CONF)
+        else:
+            spark.conf.set(_MIN_PARTITION_SIZE_CONF, old)
+
+
+def write_partitioned(df: DataFrame, path: str, columns: list[str], mode: str = "overwrite") -> None:
+    """Write ``df`` as Parquet partitioned by ``columns``, few files per folder.
+
+    Rows are rebalanced on the partition columns first. Adaptive execution then
+    sizes the write tasks from the data: a partition value that holds a large share
+    of the rows is split over several tasks (no single task writes a hot host or
+    day alone), and small values are merged so each folder gets one or a few files.
+    When the output is many folders of a few rows each, per-file costs dominate,
+    so the floor on a merged task's input is lowered for this write and the files
+    are still written by all cores; at scale write tasks are sized by
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` and the floor has no effect.
+    """
+    balanced = df.hint("rebalance", *columns)
+    with _small_write_floor(df.sparkSession):
+        balanced.write.mode(mode).partitionBy(*columns).parquet(path)
