@@ -75,7 +75,7 @@ def final_name_split(full: Column | str, first: Column | str, last: Column | str
     full, first, last, alt1, alt2 = (col(c) for c in (full, first, last, alt1, alt2))
     parts = F.split(full, ",")
     n = F.when(is_blank(full), F.lit(0)).otherwise(F.size(parts))
-    p = [strip_ws(F.element_at(parts, i)) for i in (1, 2, 3)]
+    p = [strip_ws(F.try_element_at(parts, F.lit(i))) for i in (1, 2, 3)]
     two, many = n == 2, n >= 3
     return {
         "full_name": F.when(many, p[0]).otherwise(full),

@@ -112,18 +112,25 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Host-days whose fetched pages do (not) cover every page the pager announces."""
+    """Host-days whose fetched pages do (not) cover every page the pager announces.
+
+    Distinct page numbers cover ``1..total`` exactly when there are ``total`` of
+    them and the smallest is at least 1 and the largest at most ``total``; so plain
+    aggregates decide it and no host-day's page list is ever gathered.
+    """
     pages = L.with_pager(L.preview_pages(_pages(spark, tables_dir)))
     agg = pages.groupBy("host", "auction_date").agg(
         F.count_distinct("page_no").alias("pages_seen"),
         F.max("total").alias("pages_total"),
-        F.collect_set("page_no").alias("seen"),
-    )
-    in_range = F.size(
-        F.filter("seen", lambda p: (p >= 1) & (p <= F.col("pages_total")))
+        F.min("page_no").alias("first_seen"),
+        F.max("page_no").alias("last_seen"),
     )
-    complete = F.col("pages_total").isNotNull() & (F.col("pages_seen") == F.col("pages_total")) & (
-        in_range == F.col("pages_total")
+    total = F.col("pages_total")
+    complete = (
+        total.isNotNull()
+        & (F.col("pages_seen") == total)
+        & F.coalesce(F.col("first_seen") >= 1, F.lit(True))
+        & F.coalesce(F.col("last_seen") <= total, F.lit(True))
     )
     return agg.select(
         "host", "auction_date", F.col("pages_seen").cast("bigint").alias("pages_seen"), "pages_total",

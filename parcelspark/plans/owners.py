@@ -175,3 +175,39 @@ def override_when_present(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(
         "page_id", "block_pos", field("parcel_policy", "parcel_id"), field("assessed_policy", "assessed_value")
     )
+
+
+def owner_enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, how far listing blocks get on the way to an owner record.
+
+    Counts good listing blocks, those with an owner link, those whose host has an
+    owner rule, those whose link is on the skip list, and those that are looked up
+    and find a fetched owner page (``n_enriched``, the blocks that enrichment fills).
+    A host with a low share shows a fetch gap (links without pages) or a rule gap
+    (no rule for the host). Only owner-page urls are read, never their text; the
+    per-host counts are combined map-side, so a host with most of the blocks costs
+    no more than any other.
+    """
+    blocks = good_blocks(spark, tables_dir).select("page_id", "block_pos", "host", "parcel_url")
+    rules = checked_broadcast(
+        read_table(spark, tables_dir, "owner_rules", ["host"]).distinct().withColumnRenamed("host", "rule_host")
+    )
+    skip = checked_broadcast(skip_keys(read_table(spark, tables_dir, "skip_urls")).withColumn("skipped", F.lit(True)))
+    fetched = read_table(spark, tables_dir, "owner_pages", ["url"]).distinct().withColumn("fetched", F.lit(True))
+    b = blocks.join(rules, blocks["host"] == rules["rule_host"], "left")
+    b = b.join(skip, (b["host"] == skip["skip_host"]) & (b["parcel_url"] == skip["skip_url"]), "left")
+    linked = F.col("parcel_url").isNotNull()
+    ruled = F.col("rule_host").isNotNull()
+    skipped = F.coalesce(F.col("skipped"), F.lit(False))
+    looked_up = linked & ruled & ~skipped
+    b = b.withColumn("join_key", spread_key(F.when(looked_up, F.col("parcel_url")), "page_id", "block_pos"))
+    j = b.join(fetched, b["join_key"] == fetched["url"], "left")
+    found = F.coalesce(F.col("fetched"), F.lit(False))
+    counts = j.groupBy("host").agg(
+        F.count(F.lit(1)).alias("n_blocks"),
+        F.count_if(linked).alias("n_linked"),
+        F.count_if(ruled).alias("n_ruled"),
+        F.count_if(linked & skipped).alias("n_skipped"),
+        F.count_if(looked_up & found).alias("n_enriched"),
+    )
+    return counts.withColumn("share_enriched", F.col("n_enriched") / F.col("n_blocks"))

@@ -75,6 +75,27 @@ def prioritized_parcel_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Name of each match priority, lowest first.
+MATCH_KINDS = ("parcel", "digits", "street")
+
+
+def second_source_match_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per county by the key that found their second-source row.
+
+    ``match_kind`` is ``parcel`` (same parcel id), ``digits`` (same digits only),
+    ``street`` (same street and county) or ``none``. A county with many ``digits``
+    or ``none`` records writes its parcel ids differently from the second source.
+    """
+    df = matched_items(spark, tables_dir, ["parcel_id", "county", "property_street"])
+    priority = F.col("match_priority")
+    kind = F.lit("none")
+    for rank in range(len(MATCH_KINDS), 0, -1):
+        kind = F.when(priority == rank, F.lit(MATCH_KINDS[rank - 1])).otherwise(kind)
+    return df.groupBy(strip_ws("county").alias("county"), kind.alias("match_kind")).agg(
+        F.count(F.lit(1)).alias("n_records")
+    )
+
+
 def routed_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record with its route, owner flag and chosen match."""
     df = matched_items(spark, tables_dir, ROUTE_INPUT)
@@ -190,7 +211,7 @@ SELECT km.property_street, km.county, p.lookup_id FROM km JOIN p
   ON lower({S.squish('km.property_street')}) = p.p_street AND lower(km.lc) = p.p_county
 """
 
-PRIORITIZED_PARCEL_MATCH_SQL = f"""
+_PRIORITIZED_CANDIDATES = f"""
 WITH r AS (
   SELECT auction_link, case_number, {S.strip_ws('parcel_id')} AS pid, {S.strip_ws('county')} AS cty,
          {S.strip_ws('property_street')} AS street FROM auction_items),
@@ -214,10 +235,21 @@ best AS (
                                                assessed_value), (priority, sub, lookup_id)) AS b
   FROM (SELECT DISTINCT pid, cty, street, priority, sub, lookup_id, owner_name, mailing_address, just_value,
                         assessed_value FROM c)
-  GROUP BY pid, cty, street)
-SELECT r.auction_link, r.case_number, best.b.priority::INTEGER AS priority, best.b.lookup_id AS lookup_id,
-       best.b.owner_name AS owner_name, best.b.mailing_address AS mailing_address,
-       best.b.just_value AS just_value, best.b.assessed_value AS assessed_value
+  GROUP BY pid, cty, street)"""
+
+_BEST_OF_RECORD = """
 FROM r LEFT JOIN best ON r.pid IS NOT DISTINCT FROM best.pid AND r.cty IS NOT DISTINCT FROM best.cty
                      AND r.street IS NOT DISTINCT FROM best.street
 """
+
+PRIORITIZED_PARCEL_MATCH_SQL = _PRIORITIZED_CANDIDATES + """
+SELECT r.auction_link, r.case_number, best.b.priority::INTEGER AS priority, best.b.lookup_id AS lookup_id,
+       best.b.owner_name AS owner_name, best.b.mailing_address AS mailing_address,
+       best.b.just_value AS just_value, best.b.assessed_value AS assessed_value""" + _BEST_OF_RECORD
+
+SECOND_SOURCE_MATCH_MIX_SQL = _PRIORITIZED_CANDIDATES + """
+SELECT r.cty AS county,
+       CASE best.b.priority WHEN 1 THEN 'parcel' WHEN 2 THEN 'digits' WHEN 3 THEN 'street' ELSE 'none' END
+         AS match_kind,
+       count(*) AS n_records""" + _BEST_OF_RECORD + """GROUP BY 1, 2
+"""
