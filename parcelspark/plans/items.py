@@ -253,18 +253,9 @@ def route_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _A, _J = "assessed_value", "final_judgment_amount"
-_BOTH = f"(NOT {S.is_blank(_A)} AND NOT {S.is_blank(_J)})"
-_B1 = f"({_BOTH} AND {S.usable_parcel_key('parcel_id')})"
-_B2 = f"(NOT {_B1} AND {_BOTH} AND {S.usable_street('property_street')})"
-_B3 = f"(NOT {_B1} AND NOT {_B2} AND {S.is_blank(_A)})"
+_BRANCH, _ROUTE = S.route(_A, _J, "parcel_id", "property_street")
 ROUTE_ROWS_SQL = f"""
-SELECT auction_link, case_number,
-       CASE WHEN {_B1} THEN 'b1' WHEN {_B2} THEN 'b2' WHEN {_B3} THEN 'b3' ELSE 'b4' END AS branch,
-       CASE WHEN {_B1} OR {_B2} THEN
-              CASE WHEN {S.money(_A)} IS NULL OR {S.money(_J)} IS NULL THEN 'unparsed'
-                   WHEN {S.money(_A)} < {S.money(_J)} THEN 'lt'
-                   WHEN {S.money(_A)} > {S.money(_J)} THEN 'gt' ELSE 'eq' END
-            WHEN {_B3} THEN 'b3' ELSE 'b4' END AS route,
+SELECT auction_link, case_number, {_BRANCH} AS branch, {_ROUTE} AS route,
        {S.money(_A)} AS assessed_amount, {S.money(_J)} AS judgment_amount
 FROM auction_items
 """

@@ -213,7 +213,7 @@ SELECT km.property_street, km.county, p.lookup_id FROM km JOIN p
 
 _PRIORITIZED_CANDIDATES = f"""
 WITH r AS (
-  SELECT auction_link, case_number, {S.strip_ws('parcel_id')} AS pid, {S.strip_ws('county')} AS cty,
+  SELECT *, {S.strip_ws('parcel_id')} AS pid, {S.strip_ws('county')} AS cty,
          {S.strip_ws('property_street')} AS street FROM auction_items),
 a AS ({_ALIAS}),
 rm AS (SELECT r.*, coalesce(a.alias, r.cty) AS lc FROM r LEFT JOIN a ON lower(r.cty) = a.k),
@@ -253,3 +253,79 @@ SELECT r.cty AS county,
          AS match_kind,
        count(*) AS n_records""" + _BEST_OF_RECORD + """GROUP BY 1, 2
 """
+
+
+# Every record with its chosen match, route, owner flag and the owner fields
+# derived from the match (names split in two levels, mailing lines joined).
+_BRANCH, _ROUTE = S.route("assessed_value", "final_judgment_amount", "parcel_id", "property_street")
+_ROUTED_MATCHES = _PRIORITIZED_CANDIDATES + """,
+m AS (
+  SELECT r.*, best.b.lookup_id AS mid, best.b.owner_name AS mo, best.b.mailing_address AS mm,
+         best.b.just_value AS mj, best.b.assessed_value AS ma""" + _BEST_OF_RECORD + f"""),
+x AS (
+  SELECT m.*, {_ROUTE} AS route, {S.money('assessed_value')} AS am, {S.money('final_judgment_amount')} AS jm,
+         NOT ({S.blank_to_null('full_name')} IS NOT NULL AND {S.blank_to_null('current_address')} IS NOT NULL)
+           AS miss,
+         mid IS NOT NULL AS matched,
+         flatten(list_transform(regexp_split_to_array(mo, '(?i)&|AND|\\n'), lambda q: string_split(q, ',')))
+           AS pc,
+         CASE WHEN mm IS NOT NULL THEN array_to_string({S.lines_br('mm')}, ' ') END AS m_address
+  FROM m),
+o AS (
+  SELECT x.*,
+         CASE WHEN len(pc) >= 2 THEN pc[1] ELSE mo END AS m_full,
+         CASE WHEN len(pc) >= 2 THEN pc[2] END AS m_alt1,
+         CASE WHEN len(pc) >= 3 THEN pc[3] END AS m_alt2,
+         route = 'lt' OR (route = 'gt' AND miss) AS take_value,
+         miss AND route IN ('lt', 'gt') AS take_owner,
+         matched AND miss AND route IN ('lt', 'gt', 'b3') AS refill
+  FROM x)"""
+
+COMPARE_AND_ACT_SQL = _ROUTED_MATCHES + f"""
+SELECT auction_link, case_number, route, take_value, take_owner,
+       CASE WHEN take_value AND {S.money('mj')} IS NOT NULL THEN {S.money('mj')} ELSE am END AS new_assessed,
+       CASE WHEN take_owner AND matched THEN m_full ELSE {S.strip_ws('full_name')} END AS new_full_name,
+       CASE WHEN take_owner AND matched THEN m_address ELSE {S.strip_ws('current_address')} END
+         AS new_current_address
+FROM o WHERE route IN ('lt', 'gt', 'eq')
+"""
+
+RECOVER_MISSING_VALUE_SQL = _ROUTED_MATCHES + f"""
+SELECT auction_link, case_number, matched,
+       CASE WHEN matched THEN {S.money('ma')} END AS recovered,
+       CASE WHEN miss AND matched THEN m_full ELSE {S.strip_ws('full_name')} END AS new_full_name,
+       CASE WHEN miss AND matched THEN m_address ELSE {S.strip_ws('current_address')} END AS new_current_address
+FROM o WHERE route = 'b3'
+"""
+
+_FULL = f"CASE WHEN refill THEN m_full ELSE {S.strip_ws('full_name')} END"
+_RECONCILED = _ROUTED_MATCHES + f""",
+n AS (
+  SELECT o.*, {_FULL} AS f_full, string_split({_FULL}, ',') AS parts,
+         CASE WHEN {S.is_blank(_FULL)} THEN 0 ELSE len(string_split({_FULL}, ',')) END AS np
+  FROM o)
+SELECT auction_link, case_number, county, route,
+       CASE WHEN take_value AND {S.money('mj')} IS NOT NULL THEN {S.money('mj')}
+            WHEN route = 'b3' AND matched THEN {S.money('ma')} ELSE am END AS assessed_value,
+       jm AS final_judgment_amount,
+       CASE WHEN np >= 3 THEN {S.strip_ws('parts[1]')} ELSE f_full END AS full_name,
+       CASE WHEN np = 2 THEN {S.strip_ws('parts[1]')} ELSE {S.strip_ws('first_name')} END AS first_name,
+       CASE WHEN np = 2 THEN {S.strip_ws('parts[2]')} ELSE {S.strip_ws('last_name')} END AS last_name,
+       CASE WHEN np >= 3 THEN {S.strip_ws('parts[2]')}
+            WHEN refill THEN m_alt1 ELSE {S.strip_ws('alternate_defendant_1')} END AS alternate_defendant_1,
+       CASE WHEN np >= 3 THEN {S.strip_ws('parts[3]')}
+            WHEN refill THEN m_alt2 ELSE {S.strip_ws('alternate_defendant_2')} END AS alternate_defendant_2,
+       CASE WHEN refill THEN m_address ELSE {S.strip_ws('current_address')} END AS current_address,
+       CASE WHEN route IN ('lt', 'gt', 'b3') THEN mid END AS matched_lookup_id
+FROM n"""
+
+RECONCILE_WITH_PARCEL_SOURCE_SQL = _RECONCILED + "\n"
+
+UNMATCHED_REPORT_SQL = f"""
+WITH rec AS ({_RECONCILED})
+SELECT DISTINCT {S.strip_ws('case_number')} AS case_number, {S.strip_ws('county')} AS county,
+       {S.strip_ws('auction_link')} AS auction_link
+FROM rec
+WHERE {S.is_blank('current_address')}
+  AND NOT ({S.is_blank('case_number')} AND {S.is_blank('county')} AND {S.is_blank('auction_link')})
+"""

@@ -53,3 +53,17 @@ def clean_list(arr: str) -> str:
 
 def lines_br(x: str) -> str:
     return clean_list(f"string_split({x}, '<br>')")
+
+
+def route(a: str, j: str, pid: str, street: str) -> tuple[str, str]:
+    """(branch, route) of a record from its assessed and judgment texts, id and street."""
+    both = f"(NOT {is_blank(a)} AND NOT {is_blank(j)})"
+    b1 = f"({both} AND {usable_parcel_key(pid)})"
+    b2 = f"(NOT {b1} AND {both} AND {usable_street(street)})"
+    b3 = f"(NOT {b1} AND NOT {b2} AND {is_blank(a)})"
+    branch = f"CASE WHEN {b1} THEN 'b1' WHEN {b2} THEN 'b2' WHEN {b3} THEN 'b3' ELSE 'b4' END"
+    compared = (
+        f"CASE WHEN {money(a)} IS NULL OR {money(j)} IS NULL THEN 'unparsed' "
+        f"WHEN {money(a)} < {money(j)} THEN 'lt' WHEN {money(a)} > {money(j)} THEN 'gt' ELSE 'eq' END"
+    )
+    return branch, f"CASE WHEN {b1} OR {b2} THEN {compared} WHEN {b3} THEN 'b3' ELSE 'b4' END"
