@@ -206,6 +206,26 @@ def normalize_handoff_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _typed(c: str) -> str:
+    return S.blank_to_null(c)
+
+
+NORMALIZE_HANDOFF_ROWS_SQL = f"""
+SELECT {_typed('auction_link')} AS auction_link, {_typed('case_number')} AS case_number,
+       {_typed('county')} AS county,
+       CAST(try_strptime({_typed('auction_date')}, '%m/%d/%Y') AS DATE) AS auction_date,
+       {S.relabel_auction_type(_typed('auction_state'))} AS auction_state,
+       {_typed('auction_status')} AS auction_status,
+       {S.repair_exponent(_typed('parcel_id'))} AS parcel_id,
+       {S.money(_typed('final_judgment_amount'))} AS final_judgment_amount,
+       {S.money(_typed('assessed_value'))} AS assessed_value,
+       {S.money(_typed('sale_amount'))} AS sale_amount,
+       {_typed('property_street')} AS property_street, {_typed('full_name')} AS full_name,
+       {_typed('current_address')} AS current_address, appended_at
+FROM auction_items
+"""
+
+
 def build_auction_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing link of every (host, auction date) and whether a record carries it."""
     df = _items(spark, tables_dir, ["auction_link", "auction_date"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelspark import sql as S
 from parcelspark.functions import html as H
 from parcelspark.functions.address import address_one_part as one_part
 from parcelspark.functions.address import address_two_part as two_part
@@ -221,6 +222,9 @@ def url_host_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("page_id", url_host("url").alias("host"))
 
 
+URL_HOST_SQL = f"SELECT page_id, {S.url_host('url')} AS host FROM listing_pages"
+
+
 def host_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     """County slug of every page with output aliases applied."""
     df = read_table(spark, tables_dir, "listing_pages", ["page_id", "url"])
@@ -229,6 +233,14 @@ def host_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_alias(df, "slug", aliases, "output", "county").select("page_id", "slug", "county")
 
 
+HOST_COUNTY_SQL = f"""
+WITH p AS (SELECT page_id, split_part({S.url_host('url')}, '.', 1) AS slug FROM listing_pages),
+a AS (SELECT lower(county) AS k, min(alias) AS alias FROM county_alias WHERE target = 'output' GROUP BY 1)
+SELECT page_id, slug, coalesce(a.alias, {S.strip_ws('slug')}) AS county
+FROM p LEFT JOIN a ON lower({S.strip_ws('slug')}) = a.k
+"""
+
+
 def eastern_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch time of every page in US Eastern 12-hour form (``dd-MM-yyyy hh:mm AM``)."""
     df = read_table(spark, tables_dir, "listing_pages", ["page_id", "fetched_at"])

@@ -67,3 +67,19 @@ def route(a: str, j: str, pid: str, street: str) -> tuple[str, str]:
         f"WHEN {money(a)} < {money(j)} THEN 'lt' WHEN {money(a)} > {money(j)} THEN 'gt' ELSE 'eq' END"
     )
     return branch, f"CASE WHEN {b1} OR {b2} THEN {compared} WHEN {b3} THEN 'b3' ELSE 'b4' END"
+
+
+def repair_exponent(x: str) -> str:
+    t = strip_ws(x)
+    return (
+        f"(CASE WHEN regexp_matches({t}, '[eE]') AND TRY_CAST({t} AS DOUBLE) IS NOT NULL "
+        f"THEN CAST(CAST(trunc(TRY_CAST({t} AS DOUBLE)) AS BIGINT) AS VARCHAR) ELSE {x} END)"
+    )
+
+
+def relabel_auction_type(x: str) -> str:
+    return f"(CASE WHEN {x} = 'FORECLOSURE' THEN 'Foreclosure' WHEN {x} = 'TAXDEED' THEN 'Tax Deed' ELSE {x} END)"
+
+
+def delivery_value(x: str) -> str:
+    return f"coalesce({blank_to_null(x)}, '0')"
