@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelspark.functions.text import squish, strip_ws
+from parcelspark.functions.text import strip_ws
 
 
 def attr(n: Column, name: str) -> Column:
@@ -38,8 +38,9 @@ def descendants(nodes: Column, n: Column) -> Column:
 
 
 def text_of(n: Column) -> Column:
-    """Visible text with white-space runs (``&nbsp;`` included) made one space."""
-    return squish(n["text"])
+    """Visible text with white-space runs (``&nbsp;`` included) made one space,
+    trimmed (the ``words`` the parser made for the node)."""
+    return n["words"]
 
 
 def tagged(nodes: Column | str, *tags: str) -> Column:

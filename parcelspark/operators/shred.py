@@ -14,7 +14,11 @@ A node is ``struct(pos, end_pos, depth, parent, tag, attrs, text)``:
 * ``parent``   ``pos`` of the enclosing element, -1 at the root;
 * ``attrs``    attribute map, names lower-cased;
 * ``text``     visible text of the element and its descendants, with ``<br>`` as a
-  newline and entities decoded. Script and style text never counts.
+  newline and entities decoded. Script and style text never counts;
+* ``words``    ``text`` with every white-space run (Unicode white space and
+  ``&nbsp;`` included) made one space and the ends trimmed. Labels and values are
+  compared on it; it is made once here, where it costs a string split, instead of
+  by a regular expression for every cell of every lookup.
 
 Real pages are not well formed: unclosed cells, rows and paragraphs are closed the
 way browsers close them, void elements never open, and a stray end tag is
@@ -39,6 +43,7 @@ NODE_TYPE = T.StructType(
         T.StructField("tag", T.StringType()),
         T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
         T.StructField("text", T.StringType()),
+        T.StructField("words", T.StringType()),
     ]
 )
 
@@ -51,6 +56,7 @@ _ARROW_NODE = pa.struct(
         ("tag", pa.string()),
         ("attrs", pa.map_(pa.string(), pa.string())),
         ("text", pa.string()),
+        ("words", pa.string()),
     ]
 )
 
@@ -156,6 +162,8 @@ class _Shredder(HTMLParser):
         text = "".join(self.chunks)
         for node in self.nodes:
             node["text"] = text[node.pop("_start") : node.pop("_end")]
+            # str.split() splits on exactly the white space of functions.text.WS.
+            node["words"] = " ".join(node["text"].split())
         return self.nodes
 
 

@@ -38,6 +38,7 @@ def test_line_breaks_entities_and_void_elements():
     nodes, _ = shred_html("<div>A&amp;B<br>C&nbsp;D<br/><input curpg='2'>E</div>")
     div = by_tag(nodes, "div")[0]
     assert div["text"] == "A&B\nC D\nE"
+    assert div["words"] == "A&B C D E"
     inp = by_tag(nodes, "input")[0]
     assert dict(inp["attrs"]) == {"curpg": "2"} and inp["end_pos"] == inp["pos"]
 
@@ -46,3 +47,8 @@ def test_stray_end_tags_are_ignored_and_missing_html_is_an_error():
     nodes, err = shred_html("</td><span>x</span></div>")
     assert err is None and [n["tag"] for n in nodes] == ["span"]
     assert shred_html(None) == ([], "no html")
+
+
+def test_words_collapse_every_white_space_run():
+    nodes, _ = shred_html("<td>  Parcel\u2003ID:\t\n </td><td>\u00a0</td>")
+    assert [n["words"] for n in by_tag(nodes, "td")] == ["Parcel ID:", ""]
