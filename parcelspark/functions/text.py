@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 # the separators of Unicode (non-breaking and other wide spaces, line and paragraph
 # separators), NEL and the four information separators.
 WS = r"[\s\p{Z}\x{85}\x{1C}-\x{1F}]"
+# The same characters spelled out, for trimming by character set: tab, line feed,
+# vertical tab, form feed, carriage return, the four information separators,
+# space, NEL, no-break space, ogham space mark, en quad .. hair space, line
+# separator, paragraph separator, narrow no-break space, medium mathematical
+# space, ideographic space.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 MONEY_TYPE = "decimal(18,2)"
 
@@ -23,8 +33,12 @@ def col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove white space (Unicode included) from both ends."""
-    return F.regexp_replace(col(c), f"^{WS}+|{WS}+$", "")
+    """Remove white space (Unicode included) from both ends.
+
+    Trimming by character set looks only at the ends of the text, where a
+    pattern would scan all of it.
+    """
+    return F.trim(col(c), F.lit(WS_CHARS))
 
 
 def squish(c: Column | str) -> Column:

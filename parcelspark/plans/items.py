@@ -27,11 +27,11 @@ from parcelspark.functions.urls import listing_link, url_host
 from parcelspark.operators.lookup import with_alias
 from parcelspark.operators.route import LOOKUP_ROUTES, missing_owner, route_columns
 from parcelspark.schema import ITEM_COLUMNS
-from parcelspark.sources.tables import read_table
+from parcelspark.sources.tables import read_spread, read_table
 
 
 def _items(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, tables_dir, "auction_items", columns)
+    return read_spread(spark, tables_dir, "auction_items", columns)
 
 
 def auction_type_relabel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from parcelspark.functions.text import is_blank, money, strip_ws
 from parcelspark.operators import match as M
 from parcelspark.operators.route import decide, missing_owner, owner_from_match, reconcile, route_columns
 from parcelspark.session import run_path
-from parcelspark.sources.tables import read_table
+from parcelspark.sources.tables import read_spread, read_table
 
 ROUTE_INPUT = [
     "auction_link", "case_number", "county", "assessed_value", "final_judgment_amount", "parcel_id",
@@ -25,8 +25,8 @@ ROUTE_INPUT = [
 
 
 def _inputs(spark: SparkSession, tables_dir: str, item_cols: list[str] | None = None):
-    items = read_table(spark, tables_dir, "auction_items", item_cols)
-    parcels = read_table(spark, tables_dir, "parcel_records")
+    items = read_spread(spark, tables_dir, "auction_items", item_cols)
+    parcels = read_spread(spark, tables_dir, "parcel_records")
     aliases = read_table(spark, tables_dir, "county_alias")
     return items, parcels, aliases
 

@@ -23,7 +23,7 @@ from parcelspark.plans.listing import good_blocks
 from parcelspark.schema import ITEM_COLUMNS
 from parcelspark.session import run_path
 from parcelspark.sources import sinks
-from parcelspark.sources.tables import read_table
+from parcelspark.sources.tables import read_spread, read_table
 
 
 def item_records(enriched: DataFrame, county_alias: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def build_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_path(spark, "built_items")
     item_records(enriched, aliases).write.mode("overwrite").parquet(path)
     items = spark.read.parquet(path)
-    matched = M.prioritized_match(items, read_table(spark, tables_dir, "parcel_records"), aliases)
+    matched = M.prioritized_match(items, read_spread(spark, tables_dir, "parcel_records"), aliases)
     done = reconcile(missing_owner(route_columns(matched)))
     corrected = {
         "assessed_value": F.col("new_assessed").cast("string"),

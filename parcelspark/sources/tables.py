@@ -19,18 +19,26 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
-def read_pages(
+def read_spread(
     spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None
 ) -> DataFrame:
-    """Read a page table so that parsing uses every core.
+    """Read a growing table so that per-row work uses every core.
 
-    Parsing costs far more per byte than scanning, so a page table that arrives as
-    fewer file splits than the cluster has cores (a small or single-file table) is
-    spread round-robin over all cores. A large table already has many splits and is
-    left as scanned: it is never shuffled before parsing.
+    Parsing pages and cleaning text with Unicode-aware patterns cost far more per
+    byte than scanning, so a table that arrives as fewer file splits than the
+    cluster has cores (a small table, or one written as a single row group) is
+    spread round-robin over all cores. A large table already has many splits and
+    is left as scanned: it is never shuffled before the work starts.
     """
     df = read_table(spark, tables_dir, name, columns)
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
+
+
+def read_pages(
+    spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None
+) -> DataFrame:
+    """Read a page table spread over every core (see ``read_spread``)."""
+    return read_spread(spark, tables_dir, name, columns)
