@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.functions import html as H
+from parcelspark.functions.memo import built_once
 from parcelspark.functions.text import money, relabel_auction_type, strip_ws
 from parcelspark.functions.urls import host_slug, is_calendar_url, is_preview_url, url_auction_date, url_host
 from parcelspark.operators.lookup import checked_broadcast
@@ -141,6 +142,12 @@ def with_blocks(pages: DataFrame, owner_rules: DataFrame) -> DataFrame:
         owner_rules.select(F.col("host").alias("rule_host"), F.col("owner_url_label"))
     )
     df = pages.join(rules, pages["host"] == rules["rule_host"], "left").drop("rule_host")
+    return df.withColumn("blocks", blocks_of_page())
+
+
+@built_once
+def blocks_of_page() -> Column:
+    """``blocks`` of a shredded page row with its host's ``owner_url_label``."""
     url_label = F.coalesce(F.nullif(F.col("owner_url_label"), F.lit("")), F.lit(DEFAULT_URL_LABEL))
     div_layout = F.coalesce(host_slug("host").isin(*DIV_LAYOUT_SLUGS), F.lit(False))
     nodes = F.col("nodes")
@@ -155,7 +162,7 @@ def with_blocks(pages: DataFrame, owner_rules: DataFrame) -> DataFrame:
         )
 
     raw = F.transform(F.filter(nodes, lambda n: H.has_class(n, BLOCK_CLASS)), block)
-    return df.withColumn("blocks", F.transform(raw, lambda x: _fields(x, div_layout, url_label)))
+    return F.transform(raw, lambda x: _fields(x, div_layout, url_label))
 
 
 def with_pager(pages: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from parcelspark.functions import html as H
 from parcelspark.functions import names as N
 from parcelspark.functions.address import join_lines
+from parcelspark.functions.memo import built_once
 from parcelspark.functions.text import money, strip_ws
 from parcelspark.functions.urls import url_host
 from parcelspark.operators.lookup import checked_broadcast, county_rules
@@ -94,6 +95,7 @@ def _by_space(names: Column, address: Column) -> Column:
     return _names_struct(names, first, rest, address)
 
 
+@built_once
 def page_values() -> dict[str, Column]:
     """Just value, assessed value and parcel id from the cells after their labels."""
     return {
@@ -242,6 +244,7 @@ def section_rows() -> Column:
     return _names_struct(F.array(full), first, rest, address)
 
 
+@built_once
 def section_assessed() -> Column:
     values = _section_row(VALUES_SECTION)
     return money(F.try_element_at(values, F.lit(3))["text"])
@@ -269,6 +272,7 @@ def with_rule(owner_pages: DataFrame, owner_rules: DataFrame) -> DataFrame:
     )
 
 
+@built_once
 def owner_fields(kinds: tuple[str, ...] = KINDS) -> Column:
     """Struct of the owner fields, computed by the builder of each row's ``kind``."""
     expr = None
