@@ -12,14 +12,23 @@ from parcelspark.functions.urls import host_slug
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Outcome of earlier size checks: (plan, input files, bound) -> within the bound.
+_CHECKED: dict = {}
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` as is.
 
     The count reads at most ``max_rows + 1`` rows of a lookup table, so the check
-    stays cheap; beyond the bound the join falls back to a shuffle join.
+    stays cheap; beyond the bound the join falls back to a shuffle join. The same
+    lookup (same plan over the same input files) is counted once per session's
+    JVM, since jobs use the small tables again and again.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    qe = df._jdf.queryExecution()
+    key = (id(df.sparkSession._jvm), qe.analyzed().semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _CHECKED[key] else df
 
 
 def alias_map(county_alias: DataFrame, target: str) -> DataFrame:
