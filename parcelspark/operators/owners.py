@@ -57,7 +57,13 @@ def text_lines(c: Column) -> Column:
 
 
 def _cells() -> Column:
-    return H.tagged("nodes", "td", "th")
+    """The page's table cells in document order (the ``cells`` column, made once per page)."""
+    return F.col("cells")
+
+
+def _within(n: Column) -> Column:
+    """Descendants of ``n``; an empty list when ``n`` is missing."""
+    return F.coalesce(H.descendants(F.col("nodes"), n), F.filter("nodes", lambda x: F.lit(False)))
 
 
 def _cell_after(label: str) -> Column:
@@ -116,7 +122,7 @@ def plain_fields() -> Column:
 def one_per_node() -> Column:
     """One name per cell of the table after the ``Owners`` heading."""
     table = _element_after(HEADING_TAGS, "Owners", "table")
-    cells = F.filter("nodes", lambda n: (n["tag"] == "td") & H.inside(n, table))
+    cells = F.filter(_within(table), lambda n: n["tag"] == "td")
     names = H.nonblank(F.transform(cells, lambda c: value_text(c["text"])))
     strip = F.col("strip_pattern")
     names = F.transform(
@@ -229,8 +235,8 @@ def _section_row(title: str) -> Column:
     )
     table = H.first(F.filter(nodes, lambda n: (n["tag"] == "table") & (n["pos"] > head["pos"])))
     rows = F.transform(
-        F.filter(nodes, lambda n: (n["tag"] == "tr") & H.inside(n, table)),
-        lambda r: F.filter(nodes, lambda c: c["tag"].isin("td", "th") & (c["parent"] == r["pos"])),
+        F.filter(_within(table), lambda n: n["tag"] == "tr"),
+        lambda r: F.filter(_within(r), lambda c: c["tag"].isin("td", "th") & (c["parent"] == r["pos"])),
     )
     return F.try_element_at(F.filter(rows, lambda r: F.size(r) >= 2), F.lit(-1))
 
@@ -290,7 +296,7 @@ def owner_records(owner_pages: DataFrame, owner_rules: DataFrame, kinds: tuple[s
     """
     pages = with_rule(owner_pages.select("page_id", "url", "fetched_at", "html"), owner_rules)
     pages = pages.filter(F.col("kind").isin(*kinds))
-    shredded = shred_pages(pages)
+    shredded = shred_pages(pages).withColumn("cells", H.tagged("nodes", "td", "th"))
     out = shredded.withColumn("o", owner_fields(kinds)).withColumns(page_values())
     if "section_rows" in kinds:
         out = out.withColumn(

@@ -75,7 +75,8 @@ def owner_section_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def owner_page_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Just value, assessed value and parcel id of every owner page."""
     pages = read_pages(spark, tables_dir, "owner_pages", ["page_id", "html"])
-    return shred_pages(pages).select("page_id", *[v.alias(k) for k, v in O.page_values().items()])
+    shredded = shred_pages(pages).withColumn("cells", H.tagged("nodes", "td", "th"))
+    return shredded.select("page_id", *[v.alias(k) for k, v in O.page_values().items()])
 
 
 def strip_owner_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
