@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelspark.functions.text import strip_ws
+from parcelspark.functions.text import squish, strip_ws
 
 
 def attr(n: Column, name: str) -> Column:
@@ -91,3 +91,16 @@ def lines(text: Column) -> Column:
 
 def nonblank(arr: Column) -> Column:
     return F.filter(arr, lambda x: x != "")
+
+
+def values_of(matches: Column) -> Column:
+    """Texts of the matched nodes in document order, trimmed, blanks dropped."""
+    return nonblank(F.transform(matches, lambda n: strip_ws(n["text"])))
+
+
+def values_joined(matches: Column, sep: str = " ") -> Column:
+    """Texts of the matched nodes joined by ``sep``, white-space runs made one space.
+
+    ``" "`` gives one line of text; ``", "`` a comma list. No match gives ``''``.
+    """
+    return F.array_join(F.transform(values_of(matches), lambda x: squish(x)), sep)

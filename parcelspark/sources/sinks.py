@@ -54,6 +54,15 @@ def read_string_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = I
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
+def union_records(*frames: DataFrame) -> DataFrame:
+    """Bag union of record sets whose columns differ: columns are matched by name
+    and a column a set lacks is NULL in its rows. Repeats are kept."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def select_header(df: DataFrame, header: tuple[str, ...]) -> DataFrame:
     """``df`` with exactly the header columns in header order.
 

@@ -52,3 +52,25 @@ def test_stray_end_tags_are_ignored_and_missing_html_is_an_error():
 def test_words_collapse_every_white_space_run():
     nodes, _ = shred_html("<td>  Parcel\u2003ID:\t\n </td><td>\u00a0</td>")
     assert [n["words"] for n in by_tag(nodes, "td")] == ["Parcel ID:", ""]
+
+
+def test_values_joined_and_listed(spark):
+    from pyspark.sql import functions as F
+
+    from parcelspark.functions import html as H
+    from parcelspark.operators.shred import shred_pages
+
+    # Made-up page with padded, blank and multi-line list items.
+    html = "<ul><li>  A&nbsp; one </li><li> </li><li>B\ntwo</li></ul><ul><li>C</li></ul>"
+    df = shred_pages(spark.createDataFrame([(1, html)], "page_id long, html string"))
+    items = H.tagged("nodes", "li")
+    row = df.select(
+        H.values_of(items).alias("listed"),
+        H.values_joined(items).alias("spaced"),
+        H.values_joined(items, ", ").alias("commas"),
+        H.values_joined(F.filter("nodes", lambda n: n["tag"] == "table"), ", ").alias("none"),
+    ).first()
+    assert row.listed == ["A\u00a0 one", "B\ntwo", "C"]
+    assert row.spaced == "A one B two C"
+    assert row.commas == "A one, B two, C"
+    assert row.none == ""

@@ -52,3 +52,10 @@ def test_header_append_writes_header_order(spark, odd, tmp_path):
     back = spark.read.parquet(path)
     assert back.columns == list(ITEM_COLUMNS)
     assert back.count() == df.count()
+
+
+def test_union_of_unlike_record_sets_fills_missing_columns(spark):
+    a = spark.createDataFrame([("x", "1")], "case_number string, county string")
+    b = spark.createDataFrame([("y", "addr"), ("y", "addr")], "case_number string, current_address string")
+    rows = sorted(sinks.union_records(a, b).collect(), key=lambda r: (r.case_number, r.current_address or ""))
+    assert [tuple(r) for r in rows] == [("x", "1", None), ("y", None, "addr"), ("y", None, "addr")]
