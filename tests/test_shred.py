@@ -37,7 +37,7 @@ def test_script_text_is_never_visible():
 def test_line_breaks_entities_and_void_elements():
     nodes, _ = shred_html("<div>A&amp;B<br>C&nbsp;D<br/><input curpg='2'>E</div>")
     div = by_tag(nodes, "div")[0]
-    assert div["text"] == "A&B\nC D\nE"
+    assert div["text"] == "A&B\nC\u00a0D\nE"
     assert div["words"] == "A&B C D E"
     inp = by_tag(nodes, "input")[0]
     assert dict(inp["attrs"]) == {"curpg": "2"} and inp["end_pos"] == inp["pos"]
