@@ -8,7 +8,7 @@ host and day, a join with the skip list or the owner pages).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark import sql as S
@@ -18,6 +18,7 @@ from parcelspark.functions.address import address_two_part as two_part
 from parcelspark.functions.urls import host_slug, listing_link, url_host
 from parcelspark.operators import listing as L
 from parcelspark.operators.lookup import checked_broadcast, drop_skipped, with_alias
+from parcelspark.operators.positions import row_number_within
 from parcelspark.operators.shred import shred_pages
 from parcelspark.plans.seeds import read_seeds, seed_table
 from parcelspark.session import run_path
@@ -140,15 +141,22 @@ def page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Position of every listing block within its host and day (page, then block order)."""
+    """Position of every listing block within its host and day (page, then block order).
+
+    The block keys are written once (so numbering never parses pages twice) and
+    numbered with ``operators.positions.row_number_within``: a host-day with a
+    large share of the blocks is spread over several tasks instead of one.
+    """
     pages = L.with_pager(preview_blocks(spark, tables_dir))
     blocks = L.explode_blocks(pages, ["page_id", "host", "auction_date", "page_no"]).filter(
         F.col("reason").isNull()
-    )
-    w = Window.partitionBy("host", "auction_date").orderBy(
-        F.col("page_no").asc_nulls_last(), "page_id", "block_pos"
-    )
-    return blocks.select("page_id", "block_pos", F.row_number().over(w).cast("bigint").alias("position"))
+    ).select("page_id", "block_pos", "host", "auction_date", "page_no")
+    path = run_path(spark, "block_keys")
+    blocks.write.mode("overwrite").parquet(path)
+    keys = spark.read.parquet(path)
+    order = [F.col("page_no").asc_nulls_last(), F.col("page_id").asc(), F.col("block_pos").asc()]
+    numbered = row_number_within(keys, ["host", "auction_date"], order)
+    return numbered.select("page_id", "block_pos", "position")
 
 
 def block_parcel_links(spark: SparkSession, tables_dir: str) -> DataFrame:
