@@ -106,3 +106,15 @@ def test_fetch_queue_and_skip_list_match_brute_force(spark, sf001):
     assert got_queue == dict(queue)
     got_kept = {tuple(r) for r in listing.skip_list_anti(spark, sf001).collect()}
     assert got_kept == kept
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_block_parcel_links_match_brute_force(spark, request, which):
+    tables = request.getfixturevalue(which)
+    want = {}
+    for r in _pages(tables).itertuples():
+        if "zmethod=preview" in r.url.lower():
+            blocks = brute_blocks(r.page_id, r.url, r.html, {})
+            want[r.page_id] = [b["parcel_url"] for b in blocks if b["parcel_url"] is not None]
+    got = {r["page_id"]: (list(r["links"]), r["n_links"]) for r in listing.block_parcel_links(spark, tables).collect()}
+    assert got == {k: (v, len(v)) for k, v in want.items()}
