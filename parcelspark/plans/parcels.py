@@ -12,7 +12,7 @@ from parcelspark import sql as S
 from parcelspark.functions import names as N
 from parcelspark.functions.address import join_lines, last_two, mailing_lines
 from parcelspark.functions.text import digits_only, markup_clean, squish, strip_ws
-from parcelspark.sources.tables import read_spread, read_table
+from parcelspark.sources.tables import read_spread
 
 
 def _parcels(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
