@@ -59,3 +59,21 @@ def test_union_of_unlike_record_sets_fills_missing_columns(spark):
     b = spark.createDataFrame([("y", "addr"), ("y", "addr")], "case_number string, current_address string")
     rows = sorted(sinks.union_records(a, b).collect(), key=lambda r: (r.case_number, r.current_address or ""))
     assert [tuple(r) for r in rows] == [("x", "1", None), ("y", None, "addr"), ("y", None, "addr")]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_every_payload_equals_the_delivery_values(spark, request, which):
+    from collections import Counter
+
+    from parcelspark import sql as S
+    from tests.oracle import duck
+
+    tables = request.getfixturevalue(which)
+    sql = "SELECT auction_link, " + ", ".join(f"{S.delivery_value(c)}" for c in ITEM_COLUMNS) + " FROM auction_items"
+    _, rows = duck(tables, sql)
+    want = Counter((r[0], tuple(r[1:])) for r in rows)
+    got = Counter(
+        (r.auction_link, tuple(json.loads(r.payload)[c] for c in ITEM_COLUMNS))
+        for r in delivery.deliver_item_payloads(spark, tables).collect()
+    )
+    assert got == want
