@@ -109,7 +109,7 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("nf").cast("bigint").alias("n_failed"),
     )
     path = run_path(spark, "run_metrics")
-    metrics.repartition(1).write.mode("overwrite").parquet(path)
+    metrics.repartition(1).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -152,7 +152,7 @@ def running_position(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("reason").isNull()
     ).select("page_id", "block_pos", "host", "auction_date", "page_no")
     path = run_path(spark, "block_keys")
-    blocks.write.mode("overwrite").parquet(path)
+    blocks.write.mode("errorifexists").parquet(path)
     keys = spark.read.parquet(path)
     order = [F.col("page_no").asc_nulls_last(), F.col("page_id").asc(), F.col("block_pos").asc()]
     numbered = row_number_within(keys, ["host", "auction_date"], order)

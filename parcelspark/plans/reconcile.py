@@ -153,7 +153,7 @@ def reconciled(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_with_parcel_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route, match and correct every record; written as the reconciled table."""
     path = run_path(spark, "reconciled")
-    reconciled(spark, tables_dir).write.mode("overwrite").partitionBy("route").parquet(path)
+    reconciled(spark, tables_dir).write.mode("errorifexists").partitionBy("route").parquet(path)
     return spark.read.parquet(path).select(*RECONCILED_COLUMNS)
 
 

@@ -70,7 +70,7 @@ def build_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The records are the hand-off between page extraction and reconciliation:
     # written once, so the match (which reads its input twice) never re-parses pages.
     path = run_path(spark, "built_items")
-    item_records(enriched, aliases).write.mode("overwrite").parquet(path)
+    item_records(enriched, aliases).write.mode("errorifexists").parquet(path)
     items = spark.read.parquet(path)
     matched = M.prioritized_match(items, read_spread(spark, tables_dir, "parcel_records"), aliases)
     done = reconcile(missing_owner(route_columns(matched)))

@@ -9,7 +9,7 @@ from parcelspark import sql as S
 from parcelspark.functions.text import strip_ws
 from parcelspark.functions.urls import calendar_url, host_slug, url_host
 from parcelspark.schema import SEED_REQUIRED_COLUMNS
-from parcelspark.session import output_path
+from parcelspark.session import run_path
 from parcelspark.sources.tables import read_table, table_path
 
 
@@ -71,8 +71,8 @@ def seed_table(seeds: DataFrame) -> DataFrame:
 def ingest_seed_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the seed list, keep the last row per url and write the seed table."""
     seeds = read_seeds(spark, table_path(tables_dir, "auction_seeds"))
-    out = output_path(spark, "seeds")
-    seed_table(seeds).write.mode("overwrite").parquet(out)
+    out = run_path(spark, "seeds")
+    seed_table(seeds).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -6,6 +6,8 @@ value is a real NULL.
 
 from __future__ import annotations
 
+import time
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,13 +41,42 @@ def payload(columns: tuple[str, ...] = ITEM_COLUMNS) -> Column:
 
 def write_payload_lines(df: DataFrame, path: str) -> None:
     """Write one JSON text line per record."""
-    df.select(F.col("payload").alias("value")).write.mode("overwrite").text(path)
+    df.select(F.col("payload").alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_csv_snapshot(df: DataFrame, path: str, columns: tuple[str, ...] = ITEM_COLUMNS) -> None:
-    """Replace the snapshot at ``path`` with ``df`` (delivery values, header per file)."""
+    """Write ``df`` as a CSV snapshot at the new folder ``path`` (delivery values,
+    header per file)."""
     out = df.select(*[delivery_value(c).alias(c) for c in columns])
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+
+
+def new_version(base: str) -> str:
+    """Folder for the next version of the dataset at ``base``.
+
+    Names sort by creation time. A version is complete once Spark has written
+    its ``_SUCCESS`` marker; earlier versions are never removed here (keep or
+    prune them by your retention rules), so a failed write leaves the current
+    version in place.
+    """
+    return f"{base}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """The newest complete version folder below ``base``, or None."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/_SUCCESS")):
+            return f"{base}/{name}"
+    return None
 
 
 def read_string_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = ITEM_COLUMNS) -> DataFrame:
@@ -102,7 +133,7 @@ def _small_write_floor(spark: SparkSession):
             spark.conf.set(_MIN_PARTITION_SIZE_CONF, old)
 
 
-def write_partitioned(df: DataFrame, path: str, columns: list[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, columns: list[str], mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet partitioned by ``columns``, few files per folder.
 
     Rows are rebalanced on the partition columns first. Adaptive execution then

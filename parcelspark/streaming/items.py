@@ -41,9 +41,9 @@ def distinct_items(spark: SparkSession, source: str) -> str:
     A streaming aggregation keyed by the row hash keeps, in the checkpoint's state
     store, the earliest ``appended_at`` of every distinct record; there is no
     watermark, so a record arriving months late still meets its earlier copies.
-    Each micro-batch writes the keys it changed under ``batch=<id>`` (overwritten
-    when a batch is replayed after a restart), and readers take the earliest value
-    per key, which is the state's final value.
+    Each micro-batch appends the keys it changed under ``batch=<id>``. A batch
+    replayed after a restart appends the same rows again, which changes nothing:
+    readers take the earliest value per key, which is the state's final value.
     """
     target, checkpoint = job_location(spark, "distinct_items", source)
     stream = read_stream(spark, source).withColumn("row_hash", row_hash())
@@ -53,7 +53,7 @@ def distinct_items(spark: SparkSession, source: str) -> str:
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{target}/batch={batch_id}")
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write_batch)
     run_until_caught_up(writer, checkpoint)

@@ -1,6 +1,7 @@
 """Delivery sinks: exact round trips, key order, zero fill, header checks."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,18 +26,35 @@ def test_snapshot_round_trip_keeps_awkward_values(spark, tmp_path):
     values = ['A, "B"', "line1\nline2", "  padded ", None, "nan", "", "plain"]
     rows = [tuple(values[(i + j) % len(values)] for j in range(len(ITEM_COLUMNS))) for i in range(7)]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ITEM_COLUMNS))
-    path = str(tmp_path / "snap")
-    sinks.write_csv_snapshot(df, path)
-    back = sinks.read_string_csv(spark, path)
+    base = str(tmp_path / "snap")
+    sinks.write_csv_snapshot(df, sinks.new_version(base))
+    back = sinks.read_string_csv(spark, sinks.latest_version(spark, base))
     want = df.select(*[sinks.delivery_value(c).alias(c) for c in ITEM_COLUMNS])
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
-    sinks.write_csv_snapshot(df.limit(2), path)
-    assert sinks.read_string_csv(spark, path).count() == 2
+    sinks.write_csv_snapshot(df.limit(2), sinks.new_version(base))
+    assert sinks.read_string_csv(spark, sinks.latest_version(spark, base)).count() == 2
 
 
 def test_snapshot_query_replaces_previous(spark, odd):
+    from parcelspark.session import output_path
+
     first = delivery.deliver_item_snapshot(spark, odd).count()
+    current = sinks.latest_version(spark, output_path(spark, "item_snapshot"))
     assert delivery.deliver_item_snapshot(spark, odd).count() == first
+    newer = sinks.latest_version(spark, output_path(spark, "item_snapshot"))
+    assert newer > current
+    assert sinks.read_string_csv(spark, current).count() == first
+
+
+def test_latest_version_skips_incomplete_versions(spark, tmp_path):
+    base = str(tmp_path / "snapshots")
+    assert sinks.latest_version(spark, base) is None
+    done = sinks.new_version(base)
+    spark.createDataFrame([("a",)], "x string").write.csv(done)
+    unfinished = sinks.new_version(base)
+    os.makedirs(unfinished)
+    assert unfinished > done
+    assert sinks.latest_version(spark, base) == done
 
 
 def test_header_append_fails_before_writing(spark, tmp_path):
