@@ -139,7 +139,7 @@ def with_blocks(pages: DataFrame, owner_rules: DataFrame) -> DataFrame:
     linear in its size.
     """
     rules = checked_broadcast(
-        owner_rules.select(F.col("host").alias("rule_host"), F.col("owner_url_label"))
+        owner_rules.select(F.col("host").alias("rule_host"), F.col("owner_url_label")), bound_by=owner_rules
     )
     df = pages.join(rules, pages["host"] == rules["rule_host"], "left").drop("rule_host")
     return df.withColumn("blocks", blocks_of_page())

@@ -272,7 +272,7 @@ BUILDERS = {
 def with_rule(owner_pages: DataFrame, owner_rules: DataFrame) -> DataFrame:
     """Owner pages with their county slug and the county's rule columns (NULL: no rule)."""
     pages = owner_pages.withColumn("county_slug", owner_county("url"))
-    rules = checked_broadcast(county_rules(owner_rules))
+    rules = checked_broadcast(county_rules(owner_rules), bound_by=owner_rules)
     return pages.join(rules, "county_slug", "left").withColumn(
         "kind", F.coalesce(F.col("split_kind"), F.lit("plain_fields"))
     )

@@ -168,8 +168,9 @@ def block_parcel_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owner rule of each listing block's host (NULL fields for hosts without a rule)."""
+    owner_rules = read_table(spark, tables_dir, "owner_rules")
     rules = checked_broadcast(
-        read_table(spark, tables_dir, "owner_rules", ["host", "split_kind", "assessed_policy", "parcel_policy"])
+        owner_rules.select("host", "split_kind", "assessed_policy", "parcel_policy"), bound_by=owner_rules
     )
     blocks = good_blocks(spark, tables_dir).select("page_id", "block_pos", "host")
     return blocks.join(rules, "host", "left").select(
@@ -214,8 +215,9 @@ def active_calendar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expand_calendar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active auction days of every seeded host with the listing link of each day."""
-    seeds = seed_table(read_seeds(spark, table_path(tables_dir, "auction_seeds")))
-    hosts = checked_broadcast(seeds.select(F.col("host").alias("seed_host")).distinct())
+    raw_seeds = read_seeds(spark, table_path(tables_dir, "auction_seeds"))
+    seeds = seed_table(raw_seeds)
+    hosts = checked_broadcast(seeds.select(F.col("host").alias("seed_host")).distinct(), bound_by=raw_seeds)
     days = _active_days(spark, tables_dir).withColumn("auction_date", F.try_to_date("dayid", "MM/dd/yyyy"))
     days = days.filter(F.col("auction_date").isNotNull())
     days = days.join(hosts, days["host"] == hosts["seed_host"], "left_semi")
@@ -280,7 +282,8 @@ def shred_page_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def owner_fetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct owner links of listing blocks that still lack a fetched owner page."""
     blocks = good_blocks(spark, tables_dir).filter(F.col("parcel_url").isNotNull())
-    rules = checked_broadcast(read_table(spark, tables_dir, "owner_rules", ["host"]).distinct())
+    owner_rules = read_table(spark, tables_dir, "owner_rules")
+    rules = checked_broadcast(owner_rules.select("host").distinct(), bound_by=owner_rules)
     blocks = blocks.join(rules, "host", "left_semi")
     blocks = drop_skipped(blocks, read_table(spark, tables_dir, "skip_urls"))
     links = blocks.groupBy("host", "parcel_url").agg(F.count(F.lit(1)).alias("n_blocks"))

@@ -103,10 +103,11 @@ def enrich(blocks: DataFrame, owners: DataFrame, owner_rules: DataFrame, skip_ur
     A block is looked up only when it has a link, its host has a rule and the link
     is not on the host's skip list. Every block stays exactly once.
     """
-    rules = checked_broadcast(owner_rules.select(
-        F.col("host").alias("rule_host"), "assessed_policy", "parcel_policy"
-    ))
-    skip = checked_broadcast(skip_keys(skip_urls).withColumn("skipped", F.lit(True)))
+    rules = checked_broadcast(
+        owner_rules.select(F.col("host").alias("rule_host"), "assessed_policy", "parcel_policy"),
+        bound_by=owner_rules,
+    )
+    skip = checked_broadcast(skip_keys(skip_urls).withColumn("skipped", F.lit(True)), bound_by=skip_urls)
     b = blocks.join(rules, blocks["host"] == rules["rule_host"], "left")
     b = b.join(skip, (b["host"] == skip["skip_host"]) & (b["parcel_url"] == skip["skip_url"]), "left")
     eligible = F.col("parcel_url").isNotNull() & F.col("rule_host").isNotNull() & F.col("skipped").isNull()
@@ -190,10 +191,12 @@ def owner_enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     no more than any other.
     """
     blocks = good_blocks(spark, tables_dir).select("page_id", "block_pos", "host", "parcel_url")
+    owner_rules = read_table(spark, tables_dir, "owner_rules")
+    skip_urls = read_table(spark, tables_dir, "skip_urls")
     rules = checked_broadcast(
-        read_table(spark, tables_dir, "owner_rules", ["host"]).distinct().withColumnRenamed("host", "rule_host")
+        owner_rules.select("host").distinct().withColumnRenamed("host", "rule_host"), bound_by=owner_rules
     )
-    skip = checked_broadcast(skip_keys(read_table(spark, tables_dir, "skip_urls")).withColumn("skipped", F.lit(True)))
+    skip = checked_broadcast(skip_keys(skip_urls).withColumn("skipped", F.lit(True)), bound_by=skip_urls)
     fetched = read_table(spark, tables_dir, "owner_pages", ["url"]).distinct().withColumn("fetched", F.lit(True))
     b = blocks.join(rules, blocks["host"] == rules["rule_host"], "left")
     b = b.join(skip, (b["host"] == skip["skip_host"]) & (b["parcel_url"] == skip["skip_url"]), "left")
