@@ -1,5 +1,6 @@
 """Delivery sinks: exact round trips, key order, zero fill, header checks."""
 
+import hashlib
 import json
 import os
 
@@ -95,3 +96,23 @@ def test_every_payload_equals_the_delivery_values(spark, request, which):
         for r in delivery.deliver_item_payloads(spark, tables).collect()
     )
     assert got == want
+
+
+def test_partitioned_write_splits_a_hot_value_and_keeps_every_row(spark, tmp_path):
+    # Made-up rows: one host-day holds 9 of every 10 rows.
+    pad = [hashlib.sha256(str(i).encode()).hexdigest() * 4 for i in range(20000)]
+    rows = [("hot" if i % 10 else f"h{i % 7}", "d", i, pad[i]) for i in range(20000)]
+    df = spark.createDataFrame(rows, "host string, day string, n int, pad string")
+    path = str(tmp_path / "parts")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "256KB")
+    try:
+        sinks.write_partitioned(df, path, ["host", "day"])
+    finally:
+        spark.conf.set(key, old)
+    back = spark.read.parquet(path)
+    assert back.count() == len(rows)
+    assert back.select("n").distinct().count() == len(rows)
+    hot_files = [f for f in os.listdir(os.path.join(path, "host=hot", "day=d")) if f.endswith(".parquet")]
+    assert len(hot_files) > 1
