@@ -9,7 +9,7 @@ verdict: a document is kept if and only if no rule rejects it.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -23,7 +23,8 @@ from parcelspark.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
 # Documents that the order of the rules is measured on.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1000
+SAMPLE_BYTES = 1 << 17
 
 _SYMBOL = np.array([c in SYMBOLS for c in range(256)])
 _UPPER = np.array([65 <= c <= 90 for c in range(256)])
@@ -135,25 +136,20 @@ def cascade(texts: Texts, rules: list[str], seen: Callable[[str, float, int, int
 
 
 def order_rules(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rules by rejections per second, the most first, as measured on ``sample_rows`` documents."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in text_slices(batch.column(0)):
-                rows: list[tuple] = []
-                for name in RULES:
-                    cascade(texts, [name], lambda *x: rows.append(x))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["rule", "seconds", "n", "bad"])
-
-    sample = docs.select(F.col(text_col).cast("string")).limit(sample_rows)
-    found = (
-        sample.mapInArrow(measure, "rule string, seconds double, n bigint, bad bigint")
-        .groupBy("rule")
-        .agg((F.sum("bad") / F.greatest(F.sum("seconds"), F.lit(1e-9))).alias("worth"))
-        .collect()
-    )
-    worth = {r["rule"]: r["worth"] for r in found}
-    return sorted(RULES, key=lambda name: -worth.get(name, 0.0))
+    """Rules by rejections per second, the most first, as measured on up to
+    ``sample_rows`` documents of at most ``SAMPLE_BYTES`` each."""
+    text = F.col(text_col).cast("string")
+    sample = docs.select(text.alias("text")).filter(F.octet_length("text") <= SAMPLE_BYTES).limit(sample_rows).collect()
+    seconds, rejected = dict.fromkeys(RULES, 1e-9), dict.fromkeys(RULES, 0)
+
+    def seen(name: str, took: float, n: int, bad: int) -> None:
+        seconds[name] += took
+        rejected[name] += bad
+
+    for _, texts in text_slices(pa.array([r["text"] for r in sample], pa.string())):
+        for name in RULES:
+            cascade(texts, [name], seen)
+    return sorted(RULES, key=lambda name: -rejected[name] / seconds[name])
 
 
 def measure_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:

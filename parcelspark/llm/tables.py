@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from parcelspark.session import run_path
@@ -24,3 +25,8 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = "_" + name
     return name
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a shared folder, for files that Spark has no writer for."""
+    return fs.FileSystem.from_uri(uri if ":/" in uri else f"file://{uri}")
