@@ -20,6 +20,9 @@ WS_CHARS = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# A number with an exponent: sign, digits before and after the point, exponent.
+EXPONENT_FORM = r"^([+-]?)(?=\.?\d)(\d*)\.?(\d*)[eE]([+-]?\d+)$"
+
 MONEY_TYPE = "decimal(18,2)"
 
 # Placeholder parcel ids that can never be a lookup key (compared lower-cased, trimmed).
@@ -81,8 +84,14 @@ def money(c: Column | str) -> Column:
 def repair_exponent(c: Column | str) -> Column:
     """Parcel id written in exponent form by a spreadsheet -> plain integer digits."""
     t = strip_ws(c)
-    as_int = t.try_cast("double").try_cast("bigint").cast("string")
-    return F.when(t.rlike("[eE]") & as_int.isNotNull(), as_int).otherwise(col(c))
+    sign, whole, fraction = (F.regexp_extract(t, EXPONENT_FORM, i) for i in (1, 2, 3))
+    shift = F.regexp_extract(t, EXPONENT_FORM, 4).try_cast("int")
+    # The point moves right by ``shift``: digits it passes stay, missing ones are zeros.
+    moved = F.rpad(F.concat(whole, fraction), F.greatest(F.length(whole) + shift, F.lit(0)), "0")
+    digits = F.regexp_replace(moved, "^0+(?=.)", "")
+    digits = F.when(digits == "", "0").otherwise(F.concat(F.when(digits != "0", F.replace(sign, F.lit("+"))).otherwise(""), digits))
+    readable = t.rlike(EXPONENT_FORM) & (F.abs(t.try_cast("double")) < float("inf"))
+    return F.when(readable, digits).otherwise(col(c))
 
 
 def relabel_auction_type(c: Column | str) -> Column:

@@ -21,7 +21,6 @@ from parcelspark.functions import html as H
 from parcelspark.functions.memo import built_once
 from parcelspark.functions.text import money, relabel_auction_type, strip_ws
 from parcelspark.functions.urls import host_slug, is_calendar_url, is_preview_url, url_auction_date, url_host
-from parcelspark.operators.lookup import checked_broadcast
 from parcelspark.operators.shred import shred_pages
 
 BLOCK_CLASS = "AUCTION_ITEM PREVIEW"
@@ -42,15 +41,25 @@ BLOCK_FIELDS = (
 
 def shredded_pages(pages: DataFrame) -> DataFrame:
     """Page rows with ``host``, ``auction_date`` and the node array."""
-    pages = pages.select("page_id", "url", "html")
+    carried = [c for c in ("owner_url_label",) if c in pages.columns]
+    pages = pages.select("page_id", "url", "html", *carried)
     return shred_pages(pages).withColumns(
         {"host": url_host("url"), "auction_date": url_auction_date("url")}
     )
 
 
-def preview_pages(pages: DataFrame) -> DataFrame:
-    """Shredded preview pages (url contains ``Zmethod=PREVIEW``, any case)."""
-    return shredded_pages(pages.filter(is_preview_url("url")))
+def preview_pages(pages: DataFrame, owner_rules: DataFrame | None = None) -> DataFrame:
+    """Shredded preview pages (url contains ``Zmethod=PREVIEW``, any case).
+
+    ``owner_rules``, needed for blocks, supplies the per-host label whose link is the owner-page url
+    (``Parcel ID:`` unless the rule says otherwise). It is joined before the pages
+    are parsed, so that parsed pages are never shuffled.
+    """
+    pages = pages.filter(is_preview_url("url"))
+    if owner_rules is None:
+        return shredded_pages(pages)
+    rules = owner_rules.select(F.col("host").alias("rule_host"), "owner_url_label")
+    return shredded_pages(pages.join(rules, url_host("url") == F.col("rule_host"), "left").drop("rule_host"))
 
 
 def calendar_pages(pages: DataFrame) -> DataFrame:
@@ -130,19 +139,13 @@ def _fields(x: Column, div_layout: Column, url_label: Column) -> Column:
     )
 
 
-def with_blocks(pages: DataFrame, owner_rules: DataFrame) -> DataFrame:
+def with_blocks(pages: DataFrame) -> DataFrame:
     """Add ``blocks array<struct>`` (every block, good or bad) to shredded preview pages.
 
-    ``owner_rules`` supplies the per-host label whose link is the owner-page url
-    (``Parcel ID:`` unless the rule says otherwise); it is a small broadcast table.
     Each block reads only its own slice of the node array, so the work per page is
     linear in its size.
     """
-    rules = checked_broadcast(
-        owner_rules.select(F.col("host").alias("rule_host"), F.col("owner_url_label")), bound_by=owner_rules
-    )
-    df = pages.join(rules, pages["host"] == rules["rule_host"], "left").drop("rule_host")
-    return df.withColumn("blocks", blocks_of_page())
+    return pages.withColumn("blocks", blocks_of_page())
 
 
 @built_once

@@ -1,4 +1,4 @@
-"""Small lookup tables: size-checked broadcast, county aliases, owner rules, skip list."""
+"""Small lookup tables: county aliases, owner rules, skip list."""
 
 from __future__ import annotations
 
@@ -8,34 +8,6 @@ from pyspark.sql import functions as F
 from parcelspark.functions.text import strip_ws
 from parcelspark.functions.urls import host_slug
 
-# Largest lookup table that is still shipped whole to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-# Outcome of earlier size checks: (plan, input files, bound) -> within the bound.
-_CHECKED: dict = {}
-
-
-def checked_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None
-) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` as is.
-
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap;
-    beyond the bound the join falls back to a shuffle join. ``bound_by`` is the
-    table ``df`` was made from by selecting, filtering or grouping (so ``df`` has
-    at most as many rows): counting that table bounds ``df`` as well, and one count
-    serves every lookup made from it. The same table (same plan over the same
-    input files) is counted once per session's JVM.
-    """
-    probe = df if bound_by is None else bound_by
-    qe = probe._jdf.queryExecution()
-    key = (id(probe.sparkSession._jvm), qe.analyzed().semanticHash(), tuple(sorted(probe.inputFiles())), max_rows)
-    if key not in _CHECKED:
-        _CHECKED[key] = probe.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _CHECKED[key] else df
-
-
 def alias_map(county_alias: DataFrame, target: str) -> DataFrame:
     """``(county_key, alias)`` for one target; key is the lower-cased slug."""
     return (
@@ -49,7 +21,7 @@ def alias_map(county_alias: DataFrame, target: str) -> DataFrame:
 def with_alias(df: DataFrame, county_col: str, county_alias: DataFrame, target: str, out: str) -> DataFrame:
     """Add ``out`` = alias of the trimmed ``county_col`` for ``target`` (slug compared
     ignoring case), else the trimmed county unchanged."""
-    amap = checked_broadcast(alias_map(county_alias, target), bound_by=county_alias)
+    amap = alias_map(county_alias, target)
     county = strip_ws(county_col)
     return (
         df.join(amap, F.lower(county) == amap["county_key"], "left")
@@ -75,7 +47,7 @@ def skip_keys(skip_urls: DataFrame) -> DataFrame:
 
 def drop_skipped(blocks: DataFrame, skip_urls: DataFrame, host_col: str = "host", url_col: str = "parcel_url") -> DataFrame:
     """Left-anti join: drop rows whose (host, url) is on the skip list."""
-    skip = checked_broadcast(skip_keys(skip_urls), bound_by=skip_urls)
+    skip = skip_keys(skip_urls)
     cond = (F.col(host_col) == skip["skip_host"]) & (F.col(url_col) == skip["skip_url"])
     return blocks.join(skip, cond, "left_anti")
 

@@ -19,7 +19,7 @@ from parcelspark.functions.address import join_lines
 from parcelspark.functions.memo import built_once
 from parcelspark.functions.text import money, strip_ws
 from parcelspark.functions.urls import url_host
-from parcelspark.operators.lookup import checked_broadcast, county_rules
+from parcelspark.operators.lookup import county_rules
 from parcelspark.operators.shred import shred_pages
 
 NAME_FIELDS = ("full_name", "first_name", "last_name", "alternate_defendant_1", "alternate_defendant_2")
@@ -115,8 +115,7 @@ def plain_fields() -> Column:
     """Name and mailing address straight from the ``Name`` / ``Mailing Address`` cells."""
     full = F.nullif(value_text(_cell_after("Name")), F.lit(""))
     addr = F.nullif(one_line(_cell_after("Mailing Address")), F.lit(""))
-    first, rest = N.name_by_space(full)
-    return _names_struct(F.array(full), first, rest, addr)
+    return _names_struct(F.array(full), F.lit(None).cast("string"), F.lit(None).cast("string"), addr)
 
 
 def one_per_node() -> Column:
@@ -246,8 +245,7 @@ def section_rows() -> Column:
     owner = _section_row(OWNER_SECTION)
     full = F.nullif(value_text(F.try_element_at(owner, F.lit(1))["text"]), F.lit(""))
     address = F.nullif(one_line(F.try_element_at(owner, F.lit(3))["text"]), F.lit(""))
-    first, rest = N.name_by_space(full)
-    return _names_struct(F.array(full), first, rest, address)
+    return _names_struct(F.array(full), F.lit(None).cast("string"), F.lit(None).cast("string"), address)
 
 
 @built_once
@@ -272,7 +270,7 @@ BUILDERS = {
 def with_rule(owner_pages: DataFrame, owner_rules: DataFrame) -> DataFrame:
     """Owner pages with their county slug and the county's rule columns (NULL: no rule)."""
     pages = owner_pages.withColumn("county_slug", owner_county("url"))
-    rules = checked_broadcast(county_rules(owner_rules), bound_by=owner_rules)
+    rules = county_rules(owner_rules)
     return pages.join(rules, "county_slug", "left").withColumn(
         "kind", F.coalesce(F.col("split_kind"), F.lit("plain_fields"))
     )

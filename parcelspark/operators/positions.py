@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelspark.session import run_path
+
 
 def row_number_within(
     df: DataFrame,
@@ -26,13 +28,16 @@ def row_number_within(
     """``df`` with ``out`` = 1-based row number within ``group_cols`` in ``order``.
 
     ``order`` must make rows of one group distinct (include a unique key), so the
-    numbering is deterministic. Range partitioning samples ``df`` once; give it a
-    written or cheap input.
+    numbering is deterministic. ``df`` is read twice, once to sample it.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    ranged = df.repartitionByRange(n, *sort).withColumn("_slice", F.spark_partition_id())
+    # Written once: slices and offsets must come from the same cuts, and range
+    # partitioning draws new ones each time it runs.
+    path = run_path(spark, "ranged_rows")
+    df.repartitionByRange(n, *sort).withColumn("_slice", F.spark_partition_id()).write.mode("errorifexists").parquet(path)
+    ranged = spark.read.parquet(path)
     local = Window.partitionBy("_slice", *group_cols).orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     slices = numbered.groupBy("_slice", *group_cols).agg(F.count(F.lit(1)).alias("_rows"))

@@ -102,18 +102,20 @@ def reconcile(df: DataFrame) -> DataFrame:
         .when((route == "b3") & matched, recovered)
         .otherwise(F.col("assessed_amount"))
     )
+    named = refill & is_known("match_owner_name")
     names = final_name_split(
-        F.when(refill, F.col("m_full_name")).otherwise(strip_ws("full_name")),
-        strip_ws("first_name"),
-        strip_ws("last_name"),
-        F.when(refill, F.col("m_alt1")).otherwise(strip_ws("alternate_defendant_1")),
-        F.when(refill, F.col("m_alt2")).otherwise(strip_ws("alternate_defendant_2")),
+        F.when(named, F.col("m_full_name")).otherwise(F.col("full_name")),
+        "first_name",
+        "last_name",
+        F.when(named, F.col("m_alt1")).otherwise(F.col("alternate_defendant_1")),
+        F.when(named, F.col("m_alt2")).otherwise(F.col("alternate_defendant_2")),
     )
+    addressed = refill & is_known("match_mailing_address")
     return df.withColumns(
         {
             "new_assessed": assessed,
             **{f"new_{k}": v for k, v in names.items()},
-            "new_current_address": F.when(refill, F.col("m_address")).otherwise(strip_ws("current_address")),
-            "matched_lookup_id": F.when(route.isin(*LOOKUP_ROUTES), F.col("match_lookup_id")),
+            "new_current_address": F.when(addressed, F.col("m_address")).otherwise(F.col("current_address")),
+            "matched_lookup_id": F.col("match_lookup_id"),
         }
     )

@@ -28,9 +28,11 @@ ignored. A page that cannot be parsed yields an empty node list and a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -47,6 +49,9 @@ NODE_TYPE = T.StructType(
     ]
 )
 
+# Characters of html that are parsed before their nodes are handed on.
+GROUP_CHARS = 1 << 20
+
 _ARROW_NODE = pa.struct(
     [
         ("pos", pa.int32()),
@@ -179,6 +184,19 @@ def shred_html(html: str | None) -> tuple[list[dict], str | None]:
         return [], f"{type(exc).__name__}: {exc}"
 
 
+def page_groups(batch: pa.RecordBatch, html_col: str) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of at most ``GROUP_CHARS`` of html, or one page, so that the
+    nodes of few pages are held at a time."""
+    start = size = 0
+    for i, n in enumerate(pc.fill_null(pc.utf8_length(batch.column(html_col)), 0).to_pylist()):
+        if i > start and size + n > GROUP_CHARS:
+            yield batch.slice(start, i - start)
+            start, size = i, 0
+        size += n
+    if start < len(batch):
+        yield batch.slice(start)
+
+
 def shred_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Replace ``html_col`` by ``nodes array<node>`` and ``shred_error string``.
 
@@ -196,7 +214,7 @@ def shred_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     keep_names = [f.name for f in keep]
 
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in page_groups(whole, html_col)):
             htmls = batch.column(html_col).to_pylist()
             all_nodes, errors = [], []
             for html in htmls:

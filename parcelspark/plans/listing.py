@@ -17,13 +17,13 @@ from parcelspark.functions.address import address_one_part as one_part
 from parcelspark.functions.address import address_two_part as two_part
 from parcelspark.functions.urls import host_slug, listing_link, url_host
 from parcelspark.operators import listing as L
-from parcelspark.operators.lookup import checked_broadcast, drop_skipped, with_alias
+from parcelspark.operators.lookup import drop_skipped, with_alias
 from parcelspark.operators.positions import row_number_within
 from parcelspark.operators.shred import shred_pages
 from parcelspark.plans.seeds import read_seeds, seed_table
 from parcelspark.session import run_path
 from parcelspark.sources import sinks
-from parcelspark.sources.tables import read_pages, read_table, table_path
+from parcelspark.sources.tables import read_table, table_path
 
 RECORD_COLUMNS = [
     "page_id", "block_pos", "host", "auction_date", "auction_status", "auction_type", "case_number",
@@ -32,13 +32,13 @@ RECORD_COLUMNS = [
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_pages(spark, tables_dir, "listing_pages", ["page_id", "url", "html"])
+    return read_table(spark, tables_dir, "listing_pages", ["page_id", "url", "html"])
 
 
 def preview_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shredded preview pages with their ``blocks`` array (good and bad blocks)."""
     rules = read_table(spark, tables_dir, "owner_rules")
-    return L.with_blocks(L.preview_pages(_pages(spark, tables_dir)), rules)
+    return L.with_blocks(L.preview_pages(_pages(spark, tables_dir), rules))
 
 
 def all_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("nf").cast("bigint").alias("n_failed"),
     )
     path = run_path(spark, "run_metrics")
-    metrics.repartition(1).write.mode("errorifexists").parquet(path)
+    metrics.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -169,9 +169,7 @@ def block_parcel_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owner rule of each listing block's host (NULL fields for hosts without a rule)."""
     owner_rules = read_table(spark, tables_dir, "owner_rules")
-    rules = checked_broadcast(
-        owner_rules.select("host", "split_kind", "assessed_policy", "parcel_policy"), bound_by=owner_rules
-    )
+    rules = owner_rules.select("host", "split_kind", "assessed_policy", "parcel_policy")
     blocks = good_blocks(spark, tables_dir).select("page_id", "block_pos", "host")
     return blocks.join(rules, "host", "left").select(
         "page_id", "block_pos", "host", "split_kind", "assessed_policy", "parcel_policy"
@@ -217,7 +215,7 @@ def expand_calendar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active auction days of every seeded host with the listing link of each day."""
     raw_seeds = read_seeds(spark, table_path(tables_dir, "auction_seeds"))
     seeds = seed_table(raw_seeds)
-    hosts = checked_broadcast(seeds.select(F.col("host").alias("seed_host")).distinct(), bound_by=raw_seeds)
+    hosts = seeds.select(F.col("host").alias("seed_host")).distinct()
     days = _active_days(spark, tables_dir).withColumn("auction_date", F.try_to_date("dayid", "MM/dd/yyyy"))
     days = days.filter(F.col("auction_date").isNotNull())
     days = days.join(hosts, days["host"] == hosts["seed_host"], "left_semi")
@@ -260,8 +258,8 @@ def eastern_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _both_page_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["page_id", "url", "html"]
-    return read_pages(spark, tables_dir, "listing_pages", cols).unionByName(
-        read_pages(spark, tables_dir, "owner_pages", cols)
+    return read_table(spark, tables_dir, "listing_pages", cols).unionByName(
+        read_table(spark, tables_dir, "owner_pages", cols)
     )
 
 
@@ -283,7 +281,7 @@ def owner_fetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct owner links of listing blocks that still lack a fetched owner page."""
     blocks = good_blocks(spark, tables_dir).filter(F.col("parcel_url").isNotNull())
     owner_rules = read_table(spark, tables_dir, "owner_rules")
-    rules = checked_broadcast(owner_rules.select("host").distinct(), bound_by=owner_rules)
+    rules = owner_rules.select("host").distinct()
     blocks = blocks.join(rules, "host", "left_semi")
     blocks = drop_skipped(blocks, read_table(spark, tables_dir, "skip_urls"))
     links = blocks.groupBy("host", "parcel_url").agg(F.count(F.lit(1)).alias("n_blocks"))

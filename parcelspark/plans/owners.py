@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from parcelspark.functions import html as H
 from parcelspark.operators import owners as O
-from parcelspark.operators.lookup import checked_broadcast, skip_keys, spread_key
+from parcelspark.operators.lookup import skip_keys, spread_key
 from parcelspark.operators.shred import shred_pages
 from parcelspark.plans.listing import good_blocks
-from parcelspark.sources.tables import read_pages, read_table
+from parcelspark.sources.tables import read_table
 
 NAME_COLS = ["full_name", "first_name", "last_name", "alternate_defendant_1", "alternate_defendant_2"]
 # Labels removed from owner text blocks.
@@ -27,7 +27,7 @@ OWNER_TEXT_LABELS = ("Name(s):", "Mailing Address On File:", "Incorrect Mailing
 
 def owner_records_of(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...] = O.KINDS) -> DataFrame:
     """Owner records of the owner pages whose layout is one of ``kinds``."""
-    pages = read_pages(spark, tables_dir, "owner_pages", ["page_id", "url", "fetched_at", "html"])
+    pages = read_table(spark, tables_dir, "owner_pages", ["page_id", "url", "fetched_at", "html"])
     return O.owner_records(pages, read_table(spark, tables_dir, "owner_rules"), kinds)
 
 
@@ -74,14 +74,14 @@ def owner_section_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def owner_page_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Just value, assessed value and parcel id of every owner page."""
-    pages = read_pages(spark, tables_dir, "owner_pages", ["page_id", "html"])
+    pages = read_table(spark, tables_dir, "owner_pages", ["page_id", "html"])
     shredded = shred_pages(pages).withColumn("cells", H.tagged("nodes", "td", "th"))
     return shredded.select("page_id", *[v.alias(k) for k, v in O.page_values().items()])
 
 
 def strip_owner_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visible body text of every owner page without the fixed labels, newlines as spaces."""
-    pages = shred_pages(read_pages(spark, tables_dir, "owner_pages", ["page_id", "html"]))
+    pages = shred_pages(read_table(spark, tables_dir, "owner_pages", ["page_id", "html"]))
     body = F.coalesce(H.first(H.tagged("nodes", "body"))["text"], F.lit(""))
     cleaned = body
     for label in OWNER_TEXT_LABELS:
@@ -92,6 +92,10 @@ def strip_owner_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_owner_per_url(owners: DataFrame) -> DataFrame:
     """One owner record per url: latest ``fetched_at`` wins, then the larger ``page_id``."""
     fields = [*O.OWNER_FIELDS, "parcel_id", "assessed_value"]
+    if "section_assessed" in owners.columns:
+        # Pages in sections state the value there.
+        by_kind = F.when(F.col("kind") == "section_rows", F.col("section_assessed")).otherwise(F.col("assessed_value"))
+        owners = owners.withColumn("assessed_value", by_kind)
     return owners.groupBy("url").agg(
         F.max_by(F.struct(*fields), F.struct("fetched_at", "page_id")).alias("o")
     ).select(F.col("url").alias("owner_url"), *[F.col(f"o.{f}").alias(f"owner_{f}") for f in fields])
@@ -103,11 +107,8 @@ def enrich(blocks: DataFrame, owners: DataFrame, owner_rules: DataFrame, skip_ur
     A block is looked up only when it has a link, its host has a rule and the link
     is not on the host's skip list. Every block stays exactly once.
     """
-    rules = checked_broadcast(
-        owner_rules.select(F.col("host").alias("rule_host"), "assessed_policy", "parcel_policy"),
-        bound_by=owner_rules,
-    )
-    skip = checked_broadcast(skip_keys(skip_urls).withColumn("skipped", F.lit(True)), bound_by=skip_urls)
+    rules = owner_rules.select(F.col("host").alias("rule_host"), "assessed_policy", "parcel_policy")
+    skip = skip_keys(skip_urls).withColumn("skipped", F.lit(True))
     b = blocks.join(rules, blocks["host"] == rules["rule_host"], "left")
     b = b.join(skip, (b["host"] == skip["skip_host"]) & (b["parcel_url"] == skip["skip_url"]), "left")
     eligible = F.col("parcel_url").isNotNull() & F.col("rule_host").isNotNull() & F.col("skipped").isNull()
@@ -193,10 +194,8 @@ def owner_enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     blocks = good_blocks(spark, tables_dir).select("page_id", "block_pos", "host", "parcel_url")
     owner_rules = read_table(spark, tables_dir, "owner_rules")
     skip_urls = read_table(spark, tables_dir, "skip_urls")
-    rules = checked_broadcast(
-        owner_rules.select("host").distinct().withColumnRenamed("host", "rule_host"), bound_by=owner_rules
-    )
-    skip = checked_broadcast(skip_keys(skip_urls).withColumn("skipped", F.lit(True)), bound_by=skip_urls)
+    rules = owner_rules.select("host").distinct().withColumnRenamed("host", "rule_host")
+    skip = skip_keys(skip_urls).withColumn("skipped", F.lit(True))
     fetched = read_table(spark, tables_dir, "owner_pages", ["url"]).distinct().withColumn("fetched", F.lit(True))
     b = blocks.join(rules, blocks["host"] == rules["rule_host"], "left")
     b = b.join(skip, (b["host"] == skip["skip_host"]) & (b["parcel_url"] == skip["skip_url"]), "left")

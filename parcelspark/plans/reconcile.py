@@ -15,7 +15,7 @@ from parcelspark.functions.text import is_blank, money, strip_ws
 from parcelspark.operators import match as M
 from parcelspark.operators.route import decide, missing_owner, owner_from_match, reconcile, route_columns
 from parcelspark.session import run_path
-from parcelspark.sources.tables import read_spread, read_table
+from parcelspark.sources.tables import read_table
 
 ROUTE_INPUT = [
     "auction_link", "case_number", "county", "assessed_value", "final_judgment_amount", "parcel_id",
@@ -25,8 +25,8 @@ ROUTE_INPUT = [
 
 
 def _inputs(spark: SparkSession, tables_dir: str, item_cols: list[str] | None = None):
-    items = read_spread(spark, tables_dir, "auction_items", item_cols)
-    parcels = read_spread(spark, tables_dir, "parcel_records")
+    items = read_table(spark, tables_dir, "auction_items", item_cols)
+    parcels = read_table(spark, tables_dir, "parcel_records")
     aliases = read_table(spark, tables_dir, "county_alias")
     return items, parcels, aliases
 
@@ -298,7 +298,8 @@ SELECT auction_link, case_number, matched,
 FROM o WHERE route = 'b3'
 """
 
-_FULL = f"CASE WHEN refill THEN m_full ELSE {S.strip_ws('full_name')} END"
+_NAMED = f"refill AND {S.blank_to_null('mo')} IS NOT NULL"
+_FULL = f"CASE WHEN {_NAMED} THEN m_full ELSE full_name END"
 _RECONCILED = _ROUTED_MATCHES + f""",
 n AS (
   SELECT o.*, {_FULL} AS f_full, string_split({_FULL}, ',') AS parts,
@@ -309,14 +310,14 @@ SELECT auction_link, case_number, county, route,
             WHEN route = 'b3' AND matched THEN {S.money('ma')} ELSE am END AS assessed_value,
        jm AS final_judgment_amount,
        CASE WHEN np >= 3 THEN {S.strip_ws('parts[1]')} ELSE f_full END AS full_name,
-       CASE WHEN np = 2 THEN {S.strip_ws('parts[1]')} ELSE {S.strip_ws('first_name')} END AS first_name,
-       CASE WHEN np = 2 THEN {S.strip_ws('parts[2]')} ELSE {S.strip_ws('last_name')} END AS last_name,
+       CASE WHEN np = 2 THEN {S.strip_ws('parts[1]')} ELSE first_name END AS first_name,
+       CASE WHEN np = 2 THEN {S.strip_ws('parts[2]')} ELSE last_name END AS last_name,
        CASE WHEN np >= 3 THEN {S.strip_ws('parts[2]')}
-            WHEN refill THEN m_alt1 ELSE {S.strip_ws('alternate_defendant_1')} END AS alternate_defendant_1,
+            WHEN {_NAMED} THEN m_alt1 ELSE alternate_defendant_1 END AS alternate_defendant_1,
        CASE WHEN np >= 3 THEN {S.strip_ws('parts[3]')}
-            WHEN refill THEN m_alt2 ELSE {S.strip_ws('alternate_defendant_2')} END AS alternate_defendant_2,
-       CASE WHEN refill THEN m_address ELSE {S.strip_ws('current_address')} END AS current_address,
-       CASE WHEN route IN ('lt', 'gt', 'b3') THEN mid END AS matched_lookup_id
+            WHEN {_NAMED} THEN m_alt2 ELSE alternate_defendant_2 END AS alternate_defendant_2,
+       CASE WHEN refill AND {S.blank_to_null('mm')} IS NOT NULL THEN m_address ELSE current_address END AS current_address,
+       mid AS matched_lookup_id
 FROM n"""
 
 RECONCILE_WITH_PARCEL_SOURCE_SQL = _RECONCILED + "\n"

@@ -51,38 +51,31 @@ def write_csv_snapshot(df: DataFrame, path: str, columns: tuple[str, ...] = ITEM
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
-def new_version(base: str) -> str:
-    """Folder for the next version of the dataset at ``base``.
+def put_in_place(spark: SparkSession, new: str, path: str) -> None:
+    """Make the complete folder ``new`` the folder ``path``.
 
-    Names sort by creation time. A version is complete once Spark has written
-    its ``_SUCCESS`` marker; earlier versions are never removed here (keep or
-    prune them by your retention rules), so a failed write leaves the current
-    version in place.
+    What stood there before is set aside under a new name next to it, not deleted,
+    so ``path`` only ever holds one complete version.
     """
-    return f"{base}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
-
-
-def latest_version(spark: SparkSession, base: str) -> str | None:
-    """The newest complete version folder below ``base``, or None."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(base)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()),
-        reverse=True,
-    )
-    for name in names:
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/_SUCCESS")):
-            return f"{base}/{name}"
-    return None
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (new, path))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target.getParent())
+    if fs.exists(target):
+        aside = jvm.org.apache.hadoop.fs.Path(f"{path}-replaced-{int(time.time() * 1000)}-{uuid.uuid4().hex[:12]}")
+        if not fs.rename(target, aside):
+            raise OSError(f"cannot set {path} aside")
+    if not fs.rename(source, target):
+        raise OSError(f"cannot move {new} to {path}")
 
 
 def read_string_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = ITEM_COLUMNS) -> DataFrame:
-    """Read a CSV with header as all-string columns (no type inference)."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read CSV files of one layout as text, by the names in their header.
+
+    Columns may come in any order and others beside them. A missing one is an error
+    that names it, raised before any row is read.
+    """
+    return select_header(spark.read.options(**CSV_OPTIONS, inferSchema="false").csv(path), columns)
 
 
 def union_records(*frames: DataFrame) -> DataFrame:
@@ -106,17 +99,11 @@ def select_header(df: DataFrame, header: tuple[str, ...]) -> DataFrame:
     return df.select(*header)
 
 
-def append_in_header_order(df: DataFrame, table_path: str, append_id: str,
-                           header: tuple[str, ...] = ITEM_COLUMNS) -> str:
-    """Append ``df`` to the Parquet table at ``table_path`` in header order.
-
-    Each append lands in its own ``append=<id>`` folder, so one append is
-    readable on its own and a failed append leaves the earlier ones intact.
-    """
+def append_in_header_order(df: DataFrame, table_path: str, header: tuple[str, ...] = ITEM_COLUMNS) -> DataFrame:
+    """Append ``df`` to the Parquet table at ``table_path`` in header order; returns the rows appended."""
     out = select_header(df, header)
-    path = f"{table_path}/append={append_id}"
-    out.write.mode("errorifexists").parquet(path)
-    return path
+    out.write.mode("append").parquet(table_path)
+    return out
 
 
 @contextmanager

@@ -17,36 +17,3 @@ def read_table(
     """Read table ``name`` from ``tables_dir``; ``columns`` prunes the scan."""
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
-
-
-# Largest table (as the planner estimates its scan) that is spread over all cores
-# when it arrives as too few file splits.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def read_spread(
-    spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None
-) -> DataFrame:
-    """Read a growing table so that per-row work uses every core.
-
-    Parsing pages and cleaning text with Unicode-aware patterns cost far more per
-    byte than scanning, so a small table that arrives as fewer file splits than
-    the cluster has cores (one file, or one row group) is spread round-robin over
-    all cores. A table above ``SPREAD_MAX_BYTES`` is never shuffled before the
-    work starts: its splits are large and already keep many cores busy, and moving
-    it would cost more than it saves.
-    """
-    df = read_table(spark, tables_dir, name, columns)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if int(str(size)) <= SPREAD_MAX_BYTES:
-            df = df.repartition(cores)
-    return df
-
-
-def read_pages(
-    spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None
-) -> DataFrame:
-    """Read a page table spread over every core (see ``read_spread``)."""
-    return read_spread(spark, tables_dir, name, columns)

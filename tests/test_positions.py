@@ -41,3 +41,10 @@ def test_running_position_matches_pandas(spark, request, which):
     merged = got.merge(want, on=["page_id", "block_pos"])
     assert len(merged) == len(got) == len(want)
     assert (merged["position"] == merged["want"]).all()
+
+
+def test_positions_hold_with_other_columns_in_the_input(spark):
+    df = spark.range(1_000_000).selectExpr("id % 3 as g", "id as n", "sha1(string(id)) as other")
+    got = row_number_within(df, ["g"], [F.col("n")], "position", 16)
+    assert got.filter("position != cast((n - g) / 3 as bigint) + 1").count() == 0
+    assert got.count() == 1_000_000

@@ -27,50 +27,45 @@ def test_snapshot_round_trip_keeps_awkward_values(spark, tmp_path):
     values = ['A, "B"', "line1\nline2", "  padded ", None, "nan", "", "plain"]
     rows = [tuple(values[(i + j) % len(values)] for j in range(len(ITEM_COLUMNS))) for i in range(7)]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ITEM_COLUMNS))
-    base = str(tmp_path / "snap")
-    sinks.write_csv_snapshot(df, sinks.new_version(base))
-    back = sinks.read_string_csv(spark, sinks.latest_version(spark, base))
+    snapshot = str(tmp_path / "snap")
     want = df.select(*[sinks.delivery_value(c).alias(c) for c in ITEM_COLUMNS])
-    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
-    sinks.write_csv_snapshot(df.limit(2), sinks.new_version(base))
-    assert sinks.read_string_csv(spark, sinks.latest_version(spark, base)).count() == 2
+    for new, rows in ((str(tmp_path / "new1"), want), (str(tmp_path / "new2"), want.limit(2))):
+        sinks.write_csv_snapshot(rows, new)
+        sinks.put_in_place(spark, new, snapshot)
+        back = sinks.read_string_csv(spark, snapshot)
+        assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
 
 
 def test_snapshot_query_replaces_previous(spark, odd):
     from parcelspark.session import output_path
 
     first = delivery.deliver_item_snapshot(spark, odd).count()
-    current = sinks.latest_version(spark, output_path(spark, "item_snapshot"))
     assert delivery.deliver_item_snapshot(spark, odd).count() == first
-    newer = sinks.latest_version(spark, output_path(spark, "item_snapshot"))
-    assert newer > current
-    assert sinks.read_string_csv(spark, current).count() == first
+    assert sinks.read_string_csv(spark, output_path(spark, "item_snapshot")).count() == first
 
 
-def test_latest_version_skips_incomplete_versions(spark, tmp_path):
-    base = str(tmp_path / "snapshots")
-    assert sinks.latest_version(spark, base) is None
-    done = sinks.new_version(base)
-    spark.createDataFrame([("a",)], "x string").write.csv(done)
-    unfinished = sinks.new_version(base)
-    os.makedirs(unfinished)
-    assert unfinished > done
-    assert sinks.latest_version(spark, base) == done
+def test_csv_is_read_by_column_name(spark, tmp_path):
+    path = tmp_path / "in.csv"
+    path.write_text("\ufeffextra,b,a\n1,two,0012E3\n", encoding="utf-8")
+    assert sinks.read_string_csv(spark, str(path), ("a", "b")).collect() == [("0012E3", "two")]
+    with pytest.raises(ValueError, match="c"):
+        sinks.read_string_csv(spark, str(path), ("a", "c"))
 
 
 def test_header_append_fails_before_writing(spark, tmp_path):
     df = spark.createDataFrame([("x",)], "case_number string")
     with pytest.raises(ValueError):
-        sinks.append_in_header_order(df, str(tmp_path / "t"), "a1")
+        sinks.append_in_header_order(df, str(tmp_path / "t"))
     assert not (tmp_path / "t").exists()
 
 
 def test_header_append_writes_header_order(spark, odd, tmp_path):
     df = spark.read.parquet(f"{odd}/auction_items.parquet").withColumn("extra", F.lit(1))
-    path = sinks.append_in_header_order(df, str(tmp_path / "t"), "a1")
-    back = spark.read.parquet(path)
-    assert back.columns == list(ITEM_COLUMNS)
-    assert back.count() == df.count()
+    for n in (1, 2):
+        assert sinks.append_in_header_order(df, str(tmp_path / "t")).count() == df.count()
+        back = spark.read.parquet(str(tmp_path / "t"))
+        assert back.columns == list(ITEM_COLUMNS)
+        assert back.count() == n * df.count()
 
 
 def test_union_of_unlike_record_sets_fills_missing_columns(spark):
