@@ -208,8 +208,11 @@ def fetch(wanted: DataFrame, directory: DataFrame, folder: str, id_col: str = "p
             file.close()
 
     columns = "page_id bigint, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint, payload binary"
-    # Repeated rows are one look-up, which finds all their captures.
-    return wanted.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url")).distinct().mapInArrow(read, columns)
+    # Repeated rows are one look-up, which finds all their captures. Ids and urls are small,
+    # the records behind them aren't, so the number of tasks doesn't follow the bytes here.
+    parts = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = wanted.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url")).distinct()
+    return keys.repartition(parts, "page_id", "url").mapInArrow(read, columns)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
