@@ -31,30 +31,31 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # States and pieces a worker keeps before it starts afresh.
-MAX_STATES = 300_000
+MAX_STATES = 600_000
 MAX_PIECES = 400_000
 # A long piece is written in blocks, each up to where the next token is certain.
 BLOCK_BYTES = 256
 
 
 class Transducer:
-    """States are numbers. Behind each stand its readings, ``(since, last)``: the
-    bytes since each place where a longer token may have begun, and the token that
-    ends there (None at the start). The last reading is the place reached."""
+    """States are numbers. Behind each stands a flat tuple: the bytes since the
+    earliest place where a longer token may have begun, then for each such place how
+    many bytes ago it was and the token that ends there (-1 at the start). The last
+    of these places is the one reached."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
         self.begins = {t[:k] for t in ranks for k in range(1, len(t))}
         self.grown: dict[int, dict[bytes, tuple[bytes, ...]]] = {0: {}, -1: {}}
-        self.apart: dict[tuple[int, int], bool] = {}
         self.forget()
 
     def forget(self) -> None:
-        start = ((b"", None),)
+        start = b"", 0, -1
         self.numbers = {start: 0}
         self.states = [start]
         self.moves: dict[int, int] = {}
+        self.apart: dict[int, bool] = {}
 
     def merged(self, text: bytes, below: int) -> list[bytes]:
         """``text`` by the definition, with merges of ranks under ``below`` only: the
@@ -77,13 +78,13 @@ class Transducer:
             grown = self.grown[end][token] = (*inner, token) if inner or len(token) == 1 else ()
         return grown
 
-    def follows(self, last: int | None, token: bytes) -> bool:
+    def follows(self, last: int, token: bytes) -> bool:
         """Whether ``token`` can stand after ``last``: no pair across their border is
         ever merged before one of its sides is merged within its own token."""
         right = self.growth(token, 0)
-        if last is None or not right:
+        if last < 0 or not right:
             return bool(right)
-        pair = last, self.ranks[token]
+        pair = last << 32 | self.ranks[token]
         if pair not in self.apart:
             self.apart[pair] = self._stay_apart(self.growth(self.tokens[last], -1), right)
         return self.apart[pair]
@@ -105,15 +106,16 @@ class Transducer:
                 j += 1
 
     def move(self, state: int, byte: int) -> int:
-        readings, here = [], None
-        for since, last in self.states[state]:
-            since += bytes((byte,))
-            if here is None and since in self.ranks and self.follows(last, since):
+        before = self.states[state]
+        recent, here, after = before[0] + bytes((byte,)), -1, []
+        for i in range(1, len(before), 2):
+            ago, last = before[i] + 1, before[i + 1]
+            since = recent[len(recent) - ago :]
+            if here < 0 and since in self.ranks and self.follows(last, since):
                 here = self.ranks[since]
             if since in self.begins:
-                readings.append((since, last))
-        readings.append((b"", here))
-        after = tuple(readings)
+                after += ago, last
+        after = (recent[len(recent) - after[0] :] if after else b"", *after, 0, here)
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
@@ -145,11 +147,11 @@ class Transducer:
     def certain(self, passed: list[int]) -> int:
         """The last place where tokens end in every reading of the last state."""
         common: set[int] | None = None
-        for since, _ in self.states[passed[-1]]:
-            at, ends = len(passed) - len(since), set()
+        for ago in self.states[passed[-1]][1::2]:
+            at, ends = len(passed) - ago, set()
             while at > 0:
                 ends.add(at)
-                at -= len(self.tokens[self.states[passed[at - 1]][-1][1]])
+                at -= len(self.tokens[self.states[passed[at - 1]][-1]])
             common = ends if common is None else common & ends
         return max(common or (), default=0)
 
@@ -157,7 +159,7 @@ class Transducer:
         """The tokens that end in the last of the ``passed`` states, one for each byte."""
         out, at = [], len(passed)
         while at > 0:
-            out.append(self.states[passed[at - 1]][-1][1])
+            out.append(self.states[passed[at - 1]][-1])
             at -= len(self.tokens[out[-1]])
         return out[::-1]
 
