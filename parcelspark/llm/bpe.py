@@ -14,8 +14,11 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate, islice
+from operator import getitem
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +40,21 @@ MAX_PIECES = 400_000
 BLOCK_BYTES = 256
 
 
-class Transducer:
-    """States are numbers. Behind each stands a flat tuple: the bytes since the
-    earliest place where a longer token may have begun, then for each such place how
-    many bytes ago it was and the token that ends there (-1 at the start). The last
-    of these places is the one reached."""
+class State(dict):
+    """Next states by byte; one that is missing is made when it is asked for.
+
+    ``open`` is what the future depends on: the bytes since the earliest place where a
+    longer token may have begun, then for each such place how many bytes ago it was and
+    the token that ends there (-1 at the start). The last of these places is the one
+    reached; ``token`` ends there, ``length`` bytes long."""
+
+    __slots__ = "move", "open", "token", "length"
+
+    def __missing__(self, byte: int) -> State:
+        return self.move(self, byte)
 
+
+class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
@@ -51,11 +63,17 @@ class Transducer:
         self.forget()
 
     def forget(self) -> None:
-        start = b"", 0, -1
-        self.numbers = {start: 0}
-        self.states = [start]
-        self.moves: dict[int, int] = {}
+        self.states: dict[tuple, State] = {}
         self.apart: dict[int, bool] = {}
+        self.start = self.state((b"", 0, -1))
+
+    def state(self, places: tuple) -> State:
+        found = self.states.get(places)
+        if found is None:
+            found = self.states[places] = State()
+            found.move, found.open, found.token = self.move, places, places[-1]
+            found.length = len(self.tokens.get(found.token, b""))
+        return found
 
     def merged(self, text: bytes, below: int) -> list[bytes]:
         """``text`` by the definition, with merges of ranks under ``below`` only: the
@@ -105,8 +123,8 @@ class Transducer:
             else:
                 j += 1
 
-    def move(self, state: int, byte: int) -> int:
-        before = self.states[state]
+    def move(self, state: State, byte: int) -> State:
+        before = state.open
         recent, here, after = before[0] + bytes((byte,)), -1, []
         for i in range(1, len(before), 2):
             ago, last = before[i] + 1, before[i + 1]
@@ -115,74 +133,80 @@ class Transducer:
                 here = self.ranks[since]
             if since in self.begins:
                 after += ago, last
-        after = (recent[len(recent) - after[0] :] if after else b"", *after, 0, here)
-        number = self.numbers.setdefault(after, len(self.states))
-        if number == len(self.states):
-            self.states.append(after)
-        self.moves[state << 8 | byte] = number
-        return number
+        state[byte] = reached = self.state((recent[len(recent) - after[0] :] if after else b"", *after, 0, here))
+        return reached
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is a token itself is that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > MAX_STATES:
-            self.forget()
-        state, moves, passed, wait = 0, self.moves, [], BLOCK_BYTES
         out: list[int] = []
+        passed, wait = [self.start], BLOCK_BYTES
         for i in range(0, len(piece), BLOCK_BYTES):
-            for byte in piece[i : i + BLOCK_BYTES]:
-                try:
-                    state = moves[state << 8 | byte]
-                except KeyError:
-                    state = self.move(state, byte)
-                passed.append(state)
-            if len(passed) >= wait and i + BLOCK_BYTES < len(piece):
+            if len(self.states) > MAX_STATES:
+                self.forget()
+                passed[-1] = self.state(passed[-1].open)
+            passed += islice(accumulate(piece[i : i + BLOCK_BYTES], getitem, initial=passed[-1]), 1, None)
+            if len(passed) > wait and i + BLOCK_BYTES < len(piece):
                 certain = self.certain(passed)
-                out += self.tokens_of(passed[:certain])
+                out += self.tokens_of(passed[: certain + 1])
                 passed = passed[certain:]
                 wait = max(BLOCK_BYTES, 2 * len(passed))
         return out + self.tokens_of(passed)
 
-    def certain(self, passed: list[int]) -> int:
+    def certain(self, passed: list[State]) -> int:
         """The last place where tokens end in every reading of the last state."""
         common: set[int] | None = None
-        for ago in self.states[passed[-1]][1::2]:
-            at, ends = len(passed) - ago, set()
+        for ago in passed[-1].open[1::2]:
+            at, ends = len(passed) - 1 - ago, set()
             while at > 0:
                 ends.add(at)
-                at -= len(self.tokens[self.states[passed[at - 1]][-1]])
+                at -= passed[at].length
             common = ends if common is None else common & ends
         return max(common or (), default=0)
 
-    def tokens_of(self, passed: list[int]) -> list[int]:
-        """The tokens that end in the last of the ``passed`` states, one for each byte."""
-        out, at = [], len(passed)
+    def tokens_of(self, passed: list[State]) -> list[int]:
+        """The tokens that end in the last of the ``passed`` states: the one before the
+        first byte, then one for each byte."""
+        out, at = [], len(passed) - 1
         while at > 0:
-            out.append(self.states[passed[at - 1]][-1])
-            at -= len(self.tokens[out[-1]])
-        return out[::-1]
+            state = passed[at]
+            out.append(state.token)
+            at -= state.length
+        out.reverse()
+        return out
 
 
-class Encoder:
+class Pieces(dict):
+    """Ids of the pieces met lately, packed as little-endian 32-bit integers; a new
+    piece is encoded when it is asked for. Once there are ``MAX_PIECES``, those that
+    have not been asked for since the last time are forgotten."""
+
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
-        self.pieces = regex.compile(PIECES)
-        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = self.older.get(piece)
+        if packed is None:
+            ids = self.transducer.encode(piece.encode())
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) < 64:
+            if len(self) >= MAX_PIECES // 2:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = packed
+        return packed
+
+
+class Encoder:
+    def __init__(self, ranks: dict[bytes, int]):
+        self.split = regex.compile(PIECES).findall
+        self.packed = Pieces(ranks)
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian 32-bit integers."""
-        out, known = [], self.known
-        for piece in self.pieces.findall(text):
-            ids = known.get(piece)
-            if ids is None:
-                if len(known) > MAX_PIECES:
-                    known.clear()
-                ids = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
-                if len(piece) < 64:
-                    known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.packed.__getitem__, self.split(text)))
 
 
 def read_vocabulary(path: str) -> bytes:
