@@ -31,6 +31,21 @@ def owner_records_of(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...
     return O.owner_records(pages, read_table(spark, tables_dir, "owner_rules"), kinds)
 
 
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """The page of each url with the latest ``fetched_at``, then the larger ``page_id``,
+    chosen by these columns alone: older pages are never parsed."""
+    latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("latest"))
+    latest = latest.select(F.col("url").alias("latest_url"), "latest")
+    chosen = (F.col("url") == F.col("latest_url")) & F.struct("fetched_at", "page_id").eqNullSafe(F.col("latest"))
+    return pages.join(latest, chosen, "left_semi")
+
+
+def latest_owner_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owner records of the latest page of each url."""
+    pages = read_table(spark, tables_dir, "owner_pages", ["page_id", "url", "fetched_at", "html"])
+    return O.owner_records(latest_pages(pages), read_table(spark, tables_dir, "owner_rules"))
+
+
 def extract_owner_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owner fields of every owner page by the layout rule of its county."""
     return owner_records_of(spark, tables_dir).select(
@@ -146,7 +161,7 @@ def enrich(blocks: DataFrame, owners: DataFrame, owner_rules: DataFrame, skip_ur
 def enriched_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich(
         good_blocks(spark, tables_dir),
-        owner_records_of(spark, tables_dir),
+        latest_owner_records(spark, tables_dir),
         read_table(spark, tables_dir, "owner_rules"),
         read_table(spark, tables_dir, "skip_urls"),
     )

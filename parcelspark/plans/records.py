@@ -18,7 +18,7 @@ from parcelspark.functions.urls import host_slug, listing_link
 from parcelspark.operators import match as M
 from parcelspark.operators.lookup import with_alias
 from parcelspark.operators.route import missing_owner, reconcile, route_columns
-from parcelspark.plans.owners import enrich, owner_records_of
+from parcelspark.plans.owners import enrich, latest_owner_records
 from parcelspark.plans.listing import good_blocks
 from parcelspark.schema import ITEM_COLUMNS
 from parcelspark.session import run_path
@@ -63,7 +63,7 @@ def build_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     aliases = read_table(spark, tables_dir, "county_alias")
     enriched = enrich(
         good_blocks(spark, tables_dir),
-        owner_records_of(spark, tables_dir),
+        latest_owner_records(spark, tables_dir),
         read_table(spark, tables_dir, "owner_rules"),
         read_table(spark, tables_dir, "skip_urls"),
     )
