@@ -35,19 +35,25 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listing_pages", ["page_id", "url", "html"])
 
 
-def preview_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shredded preview pages with their ``blocks`` array (good and bad blocks)."""
+def preview_blocks(spark: SparkSession, tables_dir: str, hosts: DataFrame | None = None) -> DataFrame:
+    """Shredded preview pages with their ``blocks`` array (good and bad blocks).
+
+    With ``hosts`` (one column, host) only pages of these hosts are parsed.
+    """
     rules = read_table(spark, tables_dir, "owner_rules")
-    return L.with_blocks(L.preview_pages(_pages(spark, tables_dir), rules))
+    pages = _pages(spark, tables_dir)
+    if hosts is not None:
+        pages = pages.join(hosts, url_host(pages["url"]) == hosts["host"], "left_semi")
+    return L.with_blocks(L.preview_pages(pages, rules))
 
 
-def all_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def all_blocks(spark: SparkSession, tables_dir: str, hosts: DataFrame | None = None) -> DataFrame:
     """One row per block of every preview page, with the page url and the bad reason."""
-    return L.explode_blocks(preview_blocks(spark, tables_dir), ["page_id", "url", "host", "auction_date"])
+    return L.explode_blocks(preview_blocks(spark, tables_dir, hosts), ["page_id", "url", "host", "auction_date"])
 
 
-def good_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return all_blocks(spark, tables_dir).filter(F.col("reason").isNull())
+def good_blocks(spark: SparkSession, tables_dir: str, hosts: DataFrame | None = None) -> DataFrame:
+    return all_blocks(spark, tables_dir, hosts).filter(F.col("reason").isNull())
 
 
 def write_listing_blocks(spark: SparkSession, tables_dir: str) -> str:

@@ -3,14 +3,14 @@ enrichment of listing records with owner records.
 
 Owner pages are parsed in one pass; each per-layout job filters to its layout
 before parsing. Enrichment joins listing blocks to the latest owner record per
-url: the owner side is grouped by url and the join reuses that partitioning, and
-blocks that are never looked up get a spread-out dummy key so they cannot skew
-the shuffle.
+url. Both sides are written tables, so Spark can split a link that very many blocks
+share over several tasks, and blocks that are never looked up get a spread-out dummy
+key so they cannot skew the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.functions import html as H
@@ -18,6 +18,7 @@ from parcelspark.operators import owners as O
 from parcelspark.operators.lookup import skip_keys, spread_key
 from parcelspark.operators.shred import shred_pages
 from parcelspark.plans.listing import good_blocks
+from parcelspark.sources.sinks import stored
 from parcelspark.sources.tables import read_table
 
 NAME_COLS = ["full_name", "first_name", "last_name", "alternate_defendant_1", "alternate_defendant_2"]
@@ -40,9 +41,11 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return pages.join(latest, chosen, "left_semi")
 
 
-def latest_owner_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Owner records of the latest page of each url."""
+def linked_owner_records(spark: SparkSession, tables_dir: str, blocks: DataFrame) -> DataFrame:
+    """Owner records of the latest page of each url that ``blocks`` link to; no other page is parsed."""
     pages = read_table(spark, tables_dir, "owner_pages", ["page_id", "url", "fetched_at", "html"])
+    links = blocks.select("parcel_url").distinct()
+    pages = pages.join(links, pages["url"] == links["parcel_url"], "left_semi")
     return O.owner_records(latest_pages(pages), read_table(spark, tables_dir, "owner_rules"))
 
 
@@ -117,7 +120,7 @@ def latest_owner_per_url(owners: DataFrame) -> DataFrame:
 
 
 def enrich(blocks: DataFrame, owners: DataFrame, owner_rules: DataFrame, skip_urls: DataFrame) -> DataFrame:
-    """Left-join listing blocks to owner records by owner link, with the host policies.
+    """Left-join listing blocks to ``owners`` (one row per url) by owner link, with the host policies.
 
     A block is looked up only when it has a link, its host has a rule and the link
     is not on the host's skip list. Every block stays exactly once.
@@ -128,8 +131,7 @@ def enrich(blocks: DataFrame, owners: DataFrame, owner_rules: DataFrame, skip_ur
     b = b.join(skip, (b["host"] == skip["skip_host"]) & (b["parcel_url"] == skip["skip_url"]), "left")
     eligible = F.col("parcel_url").isNotNull() & F.col("rule_host").isNotNull() & F.col("skipped").isNull()
     b = b.withColumn("join_key", spread_key(F.when(eligible, F.col("parcel_url")), "page_id", "block_pos"))
-    latest = latest_owner_per_url(owners)
-    j = b.join(latest, b["join_key"] == latest["owner_url"], "left")
+    j = b.join(owners, b["join_key"] == owners["owner_url"], "left")
     matched = F.col("owner_url").isNotNull()
 
     def by_policy(policy: str, record: str, owner: str):
@@ -158,13 +160,13 @@ def enrich(blocks: DataFrame, owners: DataFrame, owner_rules: DataFrame, skip_ur
     )
 
 
-def enriched_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich(
-        good_blocks(spark, tables_dir),
-        latest_owner_records(spark, tables_dir),
-        read_table(spark, tables_dir, "owner_rules"),
-        read_table(spark, tables_dir, "skip_urls"),
-    )
+def enriched_blocks(spark: SparkSession, tables_dir: str, policy: Column | None = None) -> DataFrame:
+    """Good listing blocks with owner fields; with ``policy``, only those of hosts whose rule meets it."""
+    rules = read_table(spark, tables_dir, "owner_rules")
+    hosts = None if policy is None else rules.filter(policy).select("host").distinct()
+    blocks = stored(good_blocks(spark, tables_dir, hosts), "enrichment_blocks")
+    owners = stored(latest_owner_per_url(linked_owner_records(spark, tables_dir, blocks)), "enrichment_owners")
+    return enrich(blocks, owners, rules, read_table(spark, tables_dir, "skip_urls"))
 
 
 def enrich_items_with_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,15 +178,14 @@ def enrich_items_with_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_when_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assessed value of fill-missing hosts: the block's, else the owner page's."""
-    df = enriched_blocks(spark, tables_dir).filter(F.col("assessed_policy") == "fill_missing")
+    df = enriched_blocks(spark, tables_dir, F.col("assessed_policy") == "fill_missing")
     return df.select("page_id", "block_pos", "assessed_value")
 
 
 def override_when_present(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parcel id and assessed value of override hosts: the owner page's when present."""
-    df = enriched_blocks(spark, tables_dir).filter(
-        (F.col("assessed_policy") == "override") | (F.col("parcel_policy") == "override")
-    )
+    either = (F.col("assessed_policy") == "override") | (F.col("parcel_policy") == "override")
+    df = enriched_blocks(spark, tables_dir, either)
 
     def field(policy: str, name: str):
         owner, record = F.col(f"owner_{name}"), F.col(f"record_{name}")

@@ -18,8 +18,7 @@ from parcelspark.functions.urls import host_slug, listing_link
 from parcelspark.operators import match as M
 from parcelspark.operators.lookup import with_alias
 from parcelspark.operators.route import missing_owner, reconcile, route_columns
-from parcelspark.plans.owners import enrich, latest_owner_records
-from parcelspark.plans.listing import good_blocks
+from parcelspark.plans.owners import enriched_blocks
 from parcelspark.schema import ITEM_COLUMNS
 from parcelspark.session import run_path
 from parcelspark.sources import sinks
@@ -61,12 +60,7 @@ def item_records(enriched: DataFrame, county_alias: DataFrame) -> DataFrame:
 def build_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconciled item records (typed) for every good listing block."""
     aliases = read_table(spark, tables_dir, "county_alias")
-    enriched = enrich(
-        good_blocks(spark, tables_dir),
-        latest_owner_records(spark, tables_dir),
-        read_table(spark, tables_dir, "owner_rules"),
-        read_table(spark, tables_dir, "skip_urls"),
-    )
+    enriched = enriched_blocks(spark, tables_dir)
     # The records are the hand-off between page extraction and reconciliation:
     # written once, so the match (which reads its input twice) never re-parses pages.
     path = run_path(spark, "built_items")

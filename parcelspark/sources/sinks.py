@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from parcelspark.functions.text import blank_to_null
 from parcelspark.schema import ITEM_COLUMNS
+from parcelspark.session import run_path
 
 # Floor on the input of one merged write task while a partitioned table is written
 # (Spark's own default is 1MB). See write_partitioned.
@@ -39,6 +40,13 @@ def payload(columns: tuple[str, ...] = ITEM_COLUMNS) -> Column:
     )
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder of the shared work folder and read back."""
+    path = run_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_payload_lines(df: DataFrame, path: str) -> None:
     """Write one JSON text line per record."""
     df.select(F.col("payload").alias("value")).write.mode("errorifexists").text(path)

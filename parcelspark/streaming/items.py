@@ -35,35 +35,33 @@ def row_hash(columns: tuple[str, ...] = ITEM_COLUMNS) -> F.Column:
     return F.sha2(F.to_json(F.array(*[F.col(c) for c in columns])), 256)
 
 
-def distinct_items(spark: SparkSession, source: str) -> str:
-    """De-duplicate the records at ``source`` incrementally; returns the table path.
-
-    A streaming aggregation keyed by the row hash keeps, in the checkpoint's state
-    store, the earliest ``appended_at`` of every distinct record; there is no
-    watermark, so a record arriving months late still meets its earlier copies.
-    Each micro-batch appends the keys it changed under ``batch=<id>``. A batch
-    replayed after a restart appends the same rows again, which changes nothing:
-    readers take the earliest value per key, which is the state's final value.
+def distinct_items(spark: SparkSession, source: str) -> tuple[str, str]:
+    """De-duplicate the records at ``source`` incrementally; returns two table paths.
+
+    The first table holds every distinct record, appended when it is first seen; the
+    second the earliest ``appended_at`` of each. Streaming state is a hash, and a hash
+    with a time, per distinct record, never the record. There is no watermark, so a
+    record arriving months late still meets its earlier copies. Each micro-batch
+    appends the times it changed under ``batch=<id>``. A batch replayed after a restart
+    appends the same rows again, which changes nothing: readers take the earliest.
     """
-    target, checkpoint = job_location(spark, "distinct_items", source)
+    records, checkpoint = job_location(spark, "distinct_items", source)
     stream = read_stream(spark, source).withColumn("row_hash", row_hash())
-    agg = stream.groupBy("row_hash").agg(
-        F.min("appended_at").alias("first_appended_at"),
-        F.first(F.struct(*ITEM_COLUMNS)).alias("r"),
-    )
+    new = stream.select("row_hash", *ITEM_COLUMNS).dropDuplicates(["row_hash"])
+    run_until_caught_up(new.writeStream.format("parquet").outputMode("append"), checkpoint, records)
+
+    times, checkpoint = job_location(spark, "distinct_item_times", source)
+    earliest = stream.groupBy("row_hash").agg(F.min("appended_at").alias("first_appended_at"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{target}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{times}/batch={batch_id}")
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(write_batch)
-    run_until_caught_up(writer, checkpoint)
-    return target
+    run_until_caught_up(earliest.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    return records, times
 
 
-def read_distinct(spark: SparkSession, target: str) -> DataFrame:
-    """Final distinct records: the earliest ``first_appended_at`` per row hash."""
-    df = spark.read.parquet(target)
-    return df.groupBy("row_hash").agg(
-        F.min("first_appended_at").alias("first_appended_at"),
-        F.first("r").alias("r"),
-    ).select("row_hash", "first_appended_at", "r.*")
+def read_distinct(spark: SparkSession, tables: tuple[str, str]) -> DataFrame:
+    """Distinct records with the earliest ``first_appended_at`` of each."""
+    records, times = (spark.read.parquet(path) for path in tables)
+    earliest = times.groupBy("row_hash").agg(F.min("first_appended_at").alias("first_appended_at"))
+    return records.join(earliest, "row_hash").select("row_hash", "first_appended_at", *ITEM_COLUMNS)
