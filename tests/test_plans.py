@@ -4,6 +4,7 @@ no Python besides the Arrow-batched page parse."""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelspark.plans import listing, owners, reconcile, records
 
@@ -30,6 +31,12 @@ def test_plan_has_no_pairs_and_no_row_python(spark, sf001, job):
 
 
 def test_page_parse_runs_once_per_page_table(spark, sf001):
-    plan = owners.enrich_items_with_owners(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    # one parse of the listing pages and one of the owner pages
-    assert len(re.findall(r"MapInArrow", plan)) == 2
+    def parses(df):
+        return len(re.findall(r"MapInArrow", df._jdf.queryExecution().executedPlan().toString()))
+
+    blocks = listing.good_blocks(spark, sf001)
+    assert parses(blocks) == 1
+    links = spark.read.parquet(f"{sf001}/owner_pages.parquet").select(F.col("url").alias("parcel_url"))
+    assert parses(owners.linked_owner_records(spark, sf001, links)) == 1
+    # Both are written before the join, which parses nothing again.
+    assert parses(owners.enrich_items_with_owners(spark, sf001)) == 0
