@@ -36,28 +36,47 @@ MARKUP = re.compile(
 LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 MAIN = frozenset(("article", "main"))
-# Elements, and words in a class, id or role, that mark what is not the article.
-OTHER_TAGS = frozenset("head nav header footer aside form button select dialog menu".split())
+# Elements, and names in a class, id or role, that mark what is not the article. Of a
+# form only the controls do: some sites have a form around the whole page.
+OTHER_TAGS = frozenset("head nav header footer aside button select label legend datalist dialog menu".split())
 OTHER_LABELS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
     "consent disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
     "replies search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# What such a name may have besides: "share-buttons" is no part of the article, "search-methods" may be.
+PLACE_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container content form icons inner item items left link links list "
+    "main outer page panel post posts primary right secondary section site slot stories top wrap wrapper".split()
+)
+# Their labels tell of the page's layout or of the text's subject.
+UNMARKED = frozenset("html body main h1 h2 h3 h4 h5 h6".split())
+# How far a text is left out: not, only by what stands around its article, or in any case.
+KEPT, AROUND, LEFT_OUT = range(3)
+
+
+def marks_other(attributes: str, in_article: bool) -> bool:
+    """Whether a class, id or role names something that is not the article. The header of an article is part of it."""
+    for name in " ".join("".join(found) for found in LABELS.findall(attributes)).lower().split():
+        words = set(re.findall("[a-z]+", name))
+        if words & OTHER_LABELS and words <= OTHER_LABELS | PLACE_WORDS and not (in_article and "header" in words):
+            return True
+    return False
 
 
-def text_blocks(html: str) -> Iterator[tuple[str, bool, bool]]:
-    """``(text, in article, left out)`` for each block of text, in page order.
+def text_blocks(html: str) -> Iterator[tuple[str, bool, int]]:
+    """``(text, in article, how far left out)`` for each block of text, in page order.
 
     Elements left open end with the element around them, and a stray end tag is
     ignored. White space in a block is one space; blocks without text don't come.
     """
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    stack: list[tuple[str, bool, int]] = [("", False, KEPT)]
     parts: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, bool, bool]]:
+    def block() -> Iterator[tuple[str, bool, int]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
@@ -69,11 +88,13 @@ def text_blocks(html: str) -> Iterator[tuple[str, bool, bool]]:
         tag = (m[3] or "").lower()
         if not tag:
             continue
-        if tag in INLINE:
+        _, main, other = stack[-1]
+        marked = not m[2] and tag not in UNMARKED and marks_other(m[4], main)
+        # Inline elements are part of the text around them, but for marked ones and those of the same name in them.
+        if tag in INLINE and not marked and stack[-1][0] != tag:
             if tag == "br":
                 parts.append(" ")
-            if not LABELS.search(m[4]):
-                continue
+            continue
         yield from block()
         if m[2]:
             for i in range(len(stack) - 1, 0, -1):
@@ -81,21 +102,27 @@ def text_blocks(html: str) -> Iterator[tuple[str, bool, bool]]:
                     del stack[i:]
                     break
         elif tag not in VOID:
-            _, main, other = stack[-1]
-            labels = {w for found in LABELS.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-            heading = tag == "header" and main
+            if tag in MAIN and not main:
+                other = KEPT if tag == "main" else min(other, AROUND)
+            if marked or (tag in OTHER_TAGS and not (tag == "header" and main)):
+                other = LEFT_OUT
             if tag == "p":
                 while stack[-1][0] == "p":
                     stack.pop()
-            stack.append((tag, main or tag in MAIN, other or (tag in OTHER_TAGS and not heading) or bool(labels & OTHER_LABELS)))
+            stack.append((tag, main or tag in MAIN, other))
     parts.append(html[at:])
     yield from block()
 
 
+def article_blocks(blocks: list[tuple[str, bool, int]]) -> list[str]:
+    """The texts in articles. Articles inside a sidebar or the like count only if there are no others."""
+    return next(filter(None, ([text for text, main, other in blocks if main and other == most] for most in (KEPT, AROUND))), [])
+
+
 def page_tokens(html: str) -> Counter:
     """How often each template token may be on a page: tags with their labels, and text outside the article."""
     tokens = Counter(f"<{m[2]}{m[3].lower()} {''.join(map(''.join, LABELS.findall(m[4])))}>" for m in MARKUP.finditer(html) if m[3])
-    tokens.update(text for text, main, other in text_blocks(html) if not main and not other)
+    tokens.update(text for text, main, other in text_blocks(html) if not main and other == KEPT)
     return tokens
 
 
@@ -134,7 +161,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     With an ``article`` or ``main`` element, its text counts; else all text that is
     no template text of the host. Menus, headers, footers, sidebars, notices,
-    adverts, forms, comments, scripts and styles never count. A null or empty page
+    adverts, form controls, comments, scripts and styles never count. A null or empty page
     has the empty text. Pages of a host with fewer than ``MIN_PAGES`` pages, or
     without a url, are read by their own markup. Every row comes back once.
     """
@@ -145,10 +172,10 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     def main_text(html: pa.Array, template: pa.Array) -> pa.Array:
         out = []
         for page, known in zip(html, template):
-            blocks = [(text, main) for text, main, other in text_blocks(page.as_py() or "") if not other]
-            article = [text for text, main in blocks if main]
+            blocks = list(text_blocks(page.as_py() or ""))
+            article = article_blocks(blocks)
             drop = set(known.as_py() or ()) if not article else ()
-            out.append("\n".join(article or [text for text, _ in blocks if text not in drop]))
+            out.append("\n".join(article or [text for text, _, other in blocks if other == KEPT and text not in drop]))
         return pa.array(out, pa.string())
 
     known = pages.withColumn(host, url_host(F.col(url_col))).join(

@@ -190,6 +190,24 @@ def test_main_text_leaves_template_and_surroundings_out(pages):
     assert got.count() == pages.count()
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<body class='right-sidebar'><article>{}</article></body>",
+        "<form action='/'><article>{}</article><select><option>No</select></form>",
+        "<form action='/'>{}<label>No</label><button>No</button></form>",
+        "<div class='sidebar'><article>{}</article></div>",
+        "<main class='sidebar'>{}<div class='share-buttons'>No</div></main>",
+        "<article>{}</article><div id='comments'><article>No</article></div>",
+    ],
+)
+def test_labels_and_forms_do_not_hide_an_article(html):
+    text = "<h2 id='related'>One</h2><section id='search-methods'>Two <a class='social' href='/'>No</a></section><p class='related-work'>Three"
+    blocks = list(main_text.text_blocks(html.format(text)))
+    kept = main_text.article_blocks(blocks) or [t for t, _, other in blocks if other == main_text.KEPT]
+    assert kept == ["One", "Two", "Three"]
+
+
 def test_archives_give_back_every_page(spark, pages, tmp_path):
     folder = str(tmp_path / "warc")
     directory = warc.build_index(warc.write_archives(pages, folder), folder)
