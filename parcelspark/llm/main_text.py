@@ -144,16 +144,14 @@ def deduce_templates(pages: DataFrame, url_col: str = "url", html_col: str = "ht
     seen = page.select("host", "page", F.inline(every))
     # Only the low half of each hash, so that the sum cannot overflow.
     vector = F.sum(F.xxhash64("page", "n").bitwiseAND(0xFFFFFFFF))
-    by_token = seen.groupBy("host", "token").agg(F.count(F.lit(1)).alias("pages"), vector.alias("vector"))
-    classes = by_token.groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("class"))
-    return (
-        classes.groupBy("host")
-        .agg(F.max("pages").alias("all"), F.collect_list(F.struct("pages", "class")).alias("classes"))
-        .filter(F.col("all") >= MIN_PAGES)
-        .select("host", F.filter("classes", lambda c: (c["pages"] >= MIN_SHARE * F.col("all")) & (F.size(c["class"]) > 1))["class"].alias("classes"))
-        .select("host", F.filter(F.flatten("classes"), lambda t: (t != "") & ~t.startswith("<")).alias("template"))
-        .filter(F.size("template") > 0)
-    )
+    # Most tokens are on one page only and go before anything is joined or collected.
+    by_token = seen.groupBy("host", "token").agg(F.count(F.lit(1)).alias("pages"), vector.alias("vector")).filter(F.col("pages") >= MIN_SHARE * MIN_PAGES)
+    by_token = written(by_token, "page-tokens")
+    sizes = by_token.filter((F.col("token") == "") & (F.col("pages") >= MIN_PAGES)).select("host", F.col("pages").alias("all"))
+    common = by_token.join(sizes, "host").filter(F.col("pages") >= MIN_SHARE * F.col("all"))
+    classes = common.groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("class")).filter(F.size("class") > 1)
+    texts = classes.select("host", F.explode("class").alias("token")).filter((F.col("token") != "") & ~F.col("token").startswith("<"))
+    return texts.groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -190,6 +190,14 @@ def test_main_text_leaves_template_and_surroundings_out(pages):
     assert got.count() == pages.count()
 
 
+def test_templates_are_collected_from_common_tokens_only(pages, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(main_text, "written", lambda df, name: tables.setdefault(name, df))
+    (template,) = main_text.deduce_templates(pages.filter("page_id between 3 and 6")).collect()
+    assert template.template
+    assert tables["page-tokens"].filter("pages = 1").count() == 0
+
+
 @pytest.mark.parametrize(
     "html",
     [
