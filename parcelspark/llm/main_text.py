@@ -5,13 +5,14 @@ pieces of text) come as often on one page as on another. Tokens with the same
 occurrence vector, the number of times that each page has them, form an equivalence
 class. A vector is kept as a sum of hashes, one for each page and count, so a host
 with a third of all pages needs no more than a partial sum from each task. Classes of
-several tokens found on most pages of the host are its template. What stands between
-template tokens are slots; those inside menus, headers, adverts and the like are
-left out, and the text of the others is the page's main text.
+several tokens found on most pages of the host are its template; copies of a page count
+once. The main text is that of the page's ``article`` or ``main`` element. On pages with
+neither it is what the template doesn't have and no menu, header, advert or the like holds.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -119,11 +120,17 @@ def article_blocks(blocks: list[tuple[str, bool, int]]) -> list[str]:
     return next(filter(None, ([text for text, main, other in blocks if main and other == most] for most in (KEPT, AROUND))), [])
 
 
-def page_tokens(html: str) -> Counter:
-    """How often each template token may be on a page: tags with their labels, and text outside the article."""
-    tokens = Counter(f"<{m[2]}{m[3].lower()} {''.join(map(''.join, LABELS.findall(m[4])))}>" for m in MARKUP.finditer(html) if m[3])
-    tokens.update(text for text, main, other in text_blocks(html) if not main and other == KEPT)
-    return tokens
+def token_hash(token: str) -> int:
+    return int.from_bytes(hashlib.blake2b(token.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def page_tokens(html: str) -> tuple[int, Counter]:
+    """A hash of the page's own text, and how often each template token is on it: tags with their labels, and text outside the article."""
+    blocks = [(text, main) for text, main, other in text_blocks(html) if other == KEPT]
+    # No text has a line feed, so none equals a tag.
+    tokens = Counter(f"\n{m[2]}{m[3].lower()} {''.join(map(''.join, LABELS.findall(m[4])))}" for m in MARKUP.finditer(html) if m[3])
+    tokens.update(text for text, main in blocks if not main)
+    return token_hash("\n".join(text for text, _ in blocks)), tokens
 
 
 def url_host(url: Column) -> Column:
@@ -131,26 +138,34 @@ def url_host(url: Column) -> Column:
 
 
 def deduce_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``(host, tokens)``: the tokens in valid equivalence classes of each host's pages."""
-
-    @F.arrow_udf("array<struct<token: string, n: int>>")
-    def tokens(html: pa.Array) -> pa.Array:
-        found = [[{"token": t, "n": n} for t, n in page_tokens(h.as_py() or "").items()] for h in html]
-        return pa.array(found, pa.list_(pa.struct([("token", pa.string()), ("n", pa.int32())])))
-
-    page = pages.select(url_host(F.col(url_col)).alias("host"), F.xxhash64(html_col).alias("page"), tokens(F.col(html_col)).alias("tokens"))
+    """``(host, template)``: hashes of the texts in equivalence classes that most pages of a host have."""
+
+    @F.arrow_udf("struct<page: bigint, tokens: array<struct<token: bigint, is_text: boolean, n: int>>>")
+    def parsed(html: pa.Array) -> pa.Array:
+        ids, found = [], []
+        for h in html:
+            page, tokens = page_tokens(h.as_py() or "")
+            ids.append(page)
+            found.append(sorted(({"token": token_hash(t), "is_text": t[0] != "\n", "n": n} for t, n in tokens.items()), key=lambda x: x["token"]))
+        token = pa.struct([("token", pa.int64()), ("is_text", pa.bool_()), ("n", pa.int32())])
+        return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.list_(token))], ["page", "tokens"])
+
+    page = pages.select(url_host(F.col(url_col)).alias("host"), F.col(url_col).alias("url"), parsed(F.col(html_col).cast("string")).alias("parsed"))
+    # One page for each url and for each text: copies of an article must not make it look like a template.
+    page = page.filter("host != ''").groupBy("host", "url").agg(F.min("parsed").alias("parsed")).select("host", "parsed.*")
+    page = page.groupBy("host", "page").agg(F.min("tokens").alias("tokens"))
     # The page itself is a token too: its vector has every page.
-    every = F.array_append("tokens", F.struct(F.lit("").alias("token"), F.lit(1).alias("n")))
+    every = F.array_append("tokens", F.struct(F.lit(0).cast("bigint").alias("token"), F.lit(False).alias("is_text"), F.lit(1).alias("n")))
     seen = page.select("host", "page", F.inline(every))
     # Only the low half of each hash, so that the sum cannot overflow.
     vector = F.sum(F.xxhash64("page", "n").bitwiseAND(0xFFFFFFFF))
     # Most tokens are on one page only and go before anything is joined or collected.
-    by_token = seen.groupBy("host", "token").agg(F.count(F.lit(1)).alias("pages"), vector.alias("vector")).filter(F.col("pages") >= MIN_SHARE * MIN_PAGES)
+    by_token = seen.groupBy("host", "token", "is_text").agg(F.count(F.lit(1)).alias("pages"), vector.alias("vector")).filter(F.col("pages") >= MIN_SHARE * MIN_PAGES)
     by_token = written(by_token, "page-tokens")
-    sizes = by_token.filter((F.col("token") == "") & (F.col("pages") >= MIN_PAGES)).select("host", F.col("pages").alias("all"))
+    sizes = by_token.filter((F.col("token") == 0) & (F.col("pages") >= MIN_PAGES)).select("host", F.col("pages").alias("all"))
     common = by_token.join(sizes, "host").filter(F.col("pages") >= MIN_SHARE * F.col("all"))
-    classes = common.groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("class")).filter(F.size("class") > 1)
-    texts = classes.select("host", F.explode("class").alias("token")).filter((F.col("token") != "") & ~F.col("token").startswith("<"))
+    classes = common.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("token", "is_text")).alias("class")).filter(F.size("class") > 1)
+    texts = classes.select("host", F.inline("class")).filter("is_text")
     return texts.groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
@@ -160,7 +175,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     With an ``article`` or ``main`` element, its text counts; else all text that is
     no template text of the host. Menus, headers, footers, sidebars, notices,
     adverts, form controls, comments, scripts and styles never count. A null or empty page
-    has the empty text. Pages of a host with fewer than ``MIN_PAGES`` pages, or
+    has the empty text. Pages of a host with fewer than ``MIN_PAGES`` different pages, or
     without a url, are read by their own markup. Every row comes back once.
     """
     host, template = free_name(pages, "page_host"), free_name(pages, "template")
@@ -173,7 +188,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
             blocks = list(text_blocks(page.as_py() or ""))
             article = article_blocks(blocks)
             drop = set(known.as_py() or ()) if not article else ()
-            out.append("\n".join(article or [text for text, _, other in blocks if other == KEPT and text not in drop]))
+            out.append("\n".join(article or [text for text, _, other in blocks if other == KEPT and not (drop and token_hash(text) in drop)]))
         return pa.array(out, pa.string())
 
     known = pages.withColumn(host, url_host(F.col(url_col))).join(

@@ -198,6 +198,15 @@ def test_templates_are_collected_from_common_tokens_only(pages, monkeypatch):
     assert tables["page-tokens"].filter("pages = 1").count() == 0
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    copy, other = "<p>First part<p>Second part<p>{}", "<p>Other text {}"
+    # Copies under several urls, and captures of one url with another last line each.
+    rows = [(f"http://a.test/{i}", copy.format("End")) for i in range(4)] + [(f"http://a.test/x{i}", other.format(i)) for i in range(3)]
+    rows += [("http://b.test/", copy.format(i)) for i in range(4)] + [(f"http://b.test/{i}", other.format(i)) for i in range(3)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "url string, html string")).select("main_text").collect()
+    assert sum(r.main_text.startswith("First part\nSecond part\n") for r in got) == 8
+
+
 @pytest.mark.parametrize(
     "html",
     [
