@@ -11,7 +11,7 @@ All of it is DataFrame code.
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,9 @@ RULES = [
     ("block", "com/de/"),
 ]
 DAMPING = 0.85
-ROUNDS = 8
+# Rank, in pages, that may still be on its way when the ranks are taken as settled.
+TOLERANCE = 1e-4
+STEPS_WRITTEN = 10
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
 
@@ -66,17 +68,28 @@ def host_links(pages: DataFrame, host: Column, html: Column) -> DataFrame:
     return links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank: ``(host, rank)`` after ``rounds`` steps along ``links`` from ``seeds`` (host, rank)."""
-    out = links.groupBy("src").agg(F.sum("n").alias("total"))
-    shares = written(links.join(out, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("share")), "link-shares")
-    restart = seeds.select("host", (F.col("rank") * (1 - damping)).alias("rank"))
+def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+    """Personalised PageRank: ``(side, host, rank)`` along ``links`` (side, src, dst, n) from ``seeds`` (side, host, rank).
 
-    def step(ranks: DataFrame, _: int) -> DataFrame:
-        moved = shares.join(ranks.withColumnRenamed("host", "src"), "src").select(F.col("dst").alias("host"), (F.col("share") * F.col("rank") * damping).alias("rank"))
-        return moved.unionAll(restart).groupBy("host").agg(F.sum("rank").alias("rank"))
-
-    return reduce(step, range(rounds), seeds)
+    Each side is a graph of its own. Of the seeds' rank a part stays where it is and the
+    rest moves on, step by step, until less than ``tolerance`` is still moving: no rank
+    can change by more than that.
+    """
+    out = links.groupBy("side", "src").agg(F.sum("n").alias("total"))
+    moves = links.join(out, ["side", "src"]).select("side", "src", "dst", (F.col("n") / F.col("total") * damping).alias("share"), F.lit(0.0).alias("stays"))
+    hosts = links.select("side", "src").unionAll(links.select("side", "dst")).unionAll(seeds.select("side", "host")).distinct()
+    moves = written(moves.unionAll(hosts.select("side", "src", "src", F.lit(0.0), F.lit(1.0))), "rank-moves")
+    ranks = seeds.select("side", F.col("host").alias("src"), (F.col("rank") * (1 - damping)).alias("rank"), F.col("rank").alias("moving"))
+    moving = ranks.agg(F.sum("moving")).first()[0] or 0.0
+    while moving > tolerance:
+        # As many steps as are surely needed, but no more than a plan should hold.
+        for _ in range(min(STEPS_WRITTEN, math.ceil(math.log(tolerance / moving, damping)))):
+            moved = F.col("share") * F.col("moving")
+            step = moves.join(ranks, ["side", "src"]).select("side", "dst", (F.col("stays") * F.col("rank") + (1 - damping) * moved).alias("rank"), moved.alias("moving"))
+            ranks = step.groupBy("side", F.col("dst").alias("src")).agg(F.sum("rank").alias("rank"), F.sum("moving").alias("moving"))
+        ranks = written(ranks, "moving-ranks")
+        moving = ranks.agg(F.sum("moving")).first()[0] or 0.0
+    return ranks.select("side", F.col("src").alias("host"), "rank")
 
 
 def judge_urls(
@@ -86,7 +99,7 @@ def judge_urls(
 
     A rule fits a host and its subdomains where the path starts with the rule's
     path. Elsewhere ``verdict`` is that of the host: block if its trust less its
-    distrust is below ``least_trust``. Both are 0 for hosts that no seed leads to,
+    distrust is below ``least_trust`` by more than ``TOLERANCE``. Both are 0 for hosts that no seed leads to,
     and for urls without a host. Every row comes back once.
     """
     host, path = url_host(F.col(url_col).cast("string")), url_path(F.col(url_col).cast("string"))
@@ -94,15 +107,15 @@ def judge_urls(
     seeds = judged.filter("verdict is not null").groupBy("host", "verdict").agg(F.count(F.lit(1)).cast("double").alias("rank"))
     seeds = written(seeds, "seed-hosts")
     links = written(host_links(pages, host, F.col(html_col).cast("string")), "host-links")
-    trust = spread(links, seeds.filter("verdict = 'allow'").select("host", "rank"))
-    back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
-    distrust = spread(back, seeds.filter("verdict = 'block'").select("host", "rank"))
-    ranks = written(trust.unionAll(distrust.select("host", -F.col("rank"))).groupBy("host").agg(F.sum("rank").alias("rank")), "host-ranks")
+    both = links.select(F.lit("allow").alias("side"), "src", "dst", "n").unionAll(links.select(F.lit("block"), "dst", "src", "n"))
+    standing = F.when(F.col("side") == "allow", F.col("rank")).otherwise(-F.col("rank"))
+    ranks = spread(both, seeds.withColumnRenamed("verdict", "side")).groupBy("host").agg(F.sum(standing).alias("rank"))
+    ranks = written(ranks, "host-ranks")
 
     ranked, rank, out = free_name(pages, "ranked_host"), free_name(pages, "host_rank"), free_name(pages, "url_verdict")
     joined = pages.join(ranks.select(F.col("host").alias(ranked), F.col("rank").alias(rank)), host == F.col(ranked), "left")
     rule = fitting_rule(host, path, rules)
-    by_host = F.when(F.coalesce(F.col(rank), F.lit(0.0)) < least_trust, "block").otherwise("allow")
+    by_host = F.when(F.coalesce(F.col(rank), F.lit(0.0)) < least_trust - TOLERANCE, "block").otherwise("allow")
     verdict = F.struct(host.alias("host"), path.alias("path"), rule["rule"].alias("rule"), F.coalesce(rule["verdict"], by_host).alias("verdict"))
     return joined.withColumn(out, verdict).drop(ranked, rank)
 

@@ -257,6 +257,19 @@ def test_rules_decide_and_standing_spreads_over_links(spark):
     assert verdicts[6][:3] == verdicts[7][:3] == ("", "", None)
 
 
+def test_standing_reaches_far_hosts_and_settles(spark):
+    rules = [("block", "h0.test/")]
+    links = [(i, f"http://h{i}.test/", f"<a href='http://h{i - 1}.test/'>") for i in range(1, 21)]
+    pages = spark.createDataFrame([(0, "http://h0.test/", ""), *links], "page_id int, url string, html string")
+    got = host_trust.judge_urls(pages, rules=rules).select("url_verdict.verdict").distinct().collect()
+    assert [r.verdict for r in got] == ["block"]
+    # Two hosts that link to each other: the ranks are 1 / (1 + damping) and the rest.
+    both = spark.createDataFrame([("x", "a", "b", 1), ("x", "b", "a", 3)], "side string, src string, dst string, n int")
+    seeds = spark.createDataFrame([("x", "a", 1.0)], "side string, host string, rank double")
+    ranks = {r.host: r["rank"] for r in host_trust.spread(both, seeds).collect()}
+    assert ranks == pytest.approx({"a": 1 / 1.85, "b": 0.85 / 1.85}, abs=1e-4)
+
+
 def test_pipeline_keeps_clean_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     got = corpus_pipeline.run(spark, tables)
