@@ -6,7 +6,7 @@ the captures by url key (host reversed, so a domain's pages stand together) into
 compressed blocks, and keeps of each block only its first key and place: the
 directory. Blocks grow with the number of captures, so the directory has at most
 ``DIRECTORY_BLOCKS`` entries for any input and fits every task. A look-up searches
-the directory by halving, reads one block, and then the record's own bytes.
+the directory by halving, reads the blocks that may have the key, and then the record's own bytes.
 
 Archives and blocks lie in the shared work folder and are written through Arrow's
 file systems. A task that runs again writes files under new names, and the index
@@ -22,7 +22,7 @@ import json
 import math
 import uuid
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -185,13 +185,14 @@ def fetch(wanted: DataFrame, directory: DataFrame, folder: str, id_col: str = "p
         for batch in batches:
             captures = []
             for key in sorted({url_key(url.as_py(), page_id.as_py()) for page_id, url in zip(*batch.columns)}):
-                i = max(bisect_right(keys, key) - 1, 0)
-                if i != block_at and places:
-                    lines = gzip.decompress(read_range(*places[i][1:])).decode().split("\n")
-                    block_at, block = i, {}
-                    for row in map(json.loads, lines):
-                        block.setdefault(row["key"], []).append(row)
-                captures += block.get(key, ())
+                # Captures of one key may begin in the block before those that start with it.
+                for i in range(max(bisect_left(keys, key) - 1, 0), bisect_right(keys, key)):
+                    if i != block_at:
+                        lines = gzip.decompress(read_range(*places[i][1:])).decode().split("\n")
+                        block_at, block = i, {}
+                        for row in map(json.loads, lines):
+                            block.setdefault(row["key"], []).append(row)
+                    captures += block.get(key, ())
             captures.sort(key=lambda r: (r["file"], r["at"]))
             for i in range(0, len(captures), 256):
                 rows = []

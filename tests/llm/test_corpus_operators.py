@@ -236,6 +236,14 @@ def test_archives_give_back_every_page(spark, pages, tmp_path):
     assert warc.fetch(missing, directory, folder).count() == 0
 
 
+def test_look_ups_find_captures_in_all_blocks(spark, tmp_path):
+    rows = [(i, "http://a.test/", "x") for i in range(700)] + [(5000, "http://b.test/", "y")] * 2500 + [(i, "http://c.test/", "z") for i in range(700)]
+    pages, folder = spark.createDataFrame(rows, "page_id bigint, url string, html string"), str(tmp_path / "warc")
+    directory = warc.build_index(warc.write_archives(pages, folder), folder)
+    got = warc.fetch(pages, directory, folder).groupBy("page_id").count().collect()
+    assert {r.page_id: r["count"] for r in got} == Counter(i for i, _, _ in rows)
+
+
 def test_rules_decide_and_standing_spreads_over_links(spark):
     rules = [("allow", "good.test/"), ("block", "bad.test/"), ("block", "good.test/x/")]
     rows = [
