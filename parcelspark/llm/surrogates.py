@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import warnings
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -20,16 +21,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.llm.tables import free_name
+from parcelspark.llm.tables import free_name, written
 from parcelspark.sources.tables import read_table
 
 ROUNDS = 8
 
 # Common first names, by the gender they are mostly given to.
-MALE = "James John Robert Michael William David Richard Joseph Thomas Charles Daniel Paul Mark George Peter Hans Klaus Jürgen Stefan Pierre Jean Michel Luc José Carlos Juan Miguel Pedro".split()
-FEMALE = "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Nancy Lisa Anna Emma Laura Ursula Monika Petra Sabine Marie Claire Sophie Camille María Carmen Lucía Elena Isabel".split()
-TITLES = r"Mrs?|Ms|Miss|Dr|Prof|Herrn?|Frau|Mme|Mlle|Monsieur|Madame|Señora?|Sra?|Don|Doña"
-NAME = r"[^\W\d_a-zß-öø-ÿ][^\W\d_]+(?:-[^\W\d_]+)*"
+MALE = (
+    "James John Robert Michael William David Richard Joseph Thomas Charles Daniel Paul Mark George Peter Hans Klaus Jürgen Stefan Pierre Jean Michel Luc José Carlos Juan Miguel Pedro "
+    "Matthew Anthony Steven Andrew Kenneth Kevin Brian Edward Ronald Timothy Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Scott Benjamin Samuel Gregory Patrick Alexander Jack Henry Simon Martin "
+    "Wolfgang Dieter Günter Werner Uwe Jens Matthias Andreas François Jacques Philippe Nicolas Antoine Luis Javier Antonio Francisco Manuel Diego Pablo Marco Giovanni Luca Giuseppe "
+    "Ivan Vladimir Sergei Dmitri Alexei Nikolai Boris Igor Oleg Yuri Andrei Mikhail Mohammed Ahmed Ali Omar Hassan Raj Amit Wei Hiroshi Kenji Giorgos Dimitris Nikos"
+).split()
+FEMALE = (
+    "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Nancy Lisa Anna Emma Laura Ursula Monika Petra Sabine Marie Claire Sophie Camille María Carmen Lucía Elena Isabel "
+    "Margaret Sandra Ashley Kimberly Emily Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Helen Rachel Julia Catherine Alice Jane Olivia Charlotte "
+    "Heike Birgit Brigitte Renate Ingrid Katharina Nathalie Isabelle Céline Valérie Ana Marta Pilar Teresa Rosa Giulia Chiara Francesca "
+    "Olga Natalia Tatiana Irina Svetlana Ekaterina Ludmila Galina Fatima Aisha Priya Mei Yuki Eleni Katerina"
+).split()
+NAMES = [
+    MALE,
+    FEMALE,
+    "Александр Сергей Дмитрий Алексей Андрей Иван Михаил Николай Владимир Павел Пётр Юрий Олег Игорь Борис Виктор Евгений Антон Максим Илья".split(),
+    "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Людмила Галина Юлия Дарья Анастасия Нина Вера Оксана Марина Алла София".split(),
+    "Γιώργος Γεώργιος Δημήτρης Νίκος Νικόλαος Κώστας Κωνσταντίνος Γιάννης Ιωάννης Παναγιώτης Βασίλης Χρήστος Αντώνης Μιχάλης Σπύρος".split(),
+    "Ελένη Μαρία Κατερίνα Αικατερίνη Βασιλική Σοφία Αγγελική Γεωργία Δήμητρα Κωνσταντίνα Παναγιώτα Ειρήνη Άννα Ιωάννα Χριστίνα".split(),
+]
+FIRST_NAMES = "|".join(name for names in NAMES for name in names)
+# Surnames that are no common words, and endings that hardly any other capitalised word has.
+SURNAMES = (
+    "Smith Johnson Williams Jones Davis Miller Wilson Anderson Taylor Thompson Martinez Robinson Garcia Rodriguez Lewis Hernandez Lopez Gonzalez Nelson Mitchell Perez Roberts Phillips Campbell Evans Edwards Collins "
+    "Müller Schmidt Schneider Fischer Meyer Weber Wagner Becker Schulz Hoffmann Dubois Durand Moreau Lefebvre Bernard Fernández García Martínez Rodríguez López Sánchez Pérez Gómez Rossi Ferrari Esposito Nguyen Kowalski Singh Patel"
+).split()
+ENDINGS = "ova|eva|enko|ovich|evich|ović|ević|escu|opoulos|opoulou|idis|akis|ов|ев|ёв|ова|ева|ёва|ский|цкий|ская|цкая|енко|ович|евич|овна|евна|όπουλος|οπούλου|ίδης|ίδου|άκης|άκη"
+TITLES = r"Mrs?|Ms|Miss|Dr|Prof|Herrn?|Frau|Mme|Mlle|Monsieur|Madame|Señora?|Sra?|Don|Doña|Господин|Госпожа|Доктор|Профессор|Κύριος|Κυρία|Κος|Κα|Δρ"
+UPPER = "".join(c for c in map(chr, [*range(0x41, 0x250), *range(0x370, 0x530)]) if c.isupper())
+NAME = rf"(?:[OD]['’])?[{UPPER}][^\W\d_]+(?:-[^\W\d_]+)*"
+# Words that start a sentence and are no first name.
+STARTS = "The|An|And|But|In|On|At|By|For|From|To|With|When|If|As|Then|Der|Die|Das|Und|Le|La|Les|El|Los"
+PERSON = (
+    rf"\b(?=[{UPPER}])(?:(?:{TITLES})\.? {NAME}(?: {NAME})?|(?:{FIRST_NAMES})(?: [{UPPER}]\.)? {NAME}"
+    rf"|(?!(?:{STARTS})\b){NAME} (?:{'|'.join(SURNAMES)}|[{UPPER}][^\W\d_]*(?:{ENDINGS})))\b"
+)
 
 PATTERNS = {
     "secret": r"\b(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z_-]{20,})\b",
@@ -39,12 +72,14 @@ PATTERNS = {
     "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]*\d)",
     "id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?![\w-]*\d)",
-    "person": rf"\b(?:(?:{TITLES})\.? {NAME}(?: {NAME})?|(?:{'|'.join(MALE + FEMALE)}) {NAME})\b",
+    "person": PERSON,
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 # Every entity has a digit or an @, or is a person's name. Most texts have neither.
 SIGN = re.compile(r"[\d@]")
-PERSON_SIGN = re.compile(rf"\b(?:{TITLES}|{'|'.join(MALE + FEMALE)})\b")
+PERSON_SIGN = re.compile(PERSON)
+NAME_WORD = re.compile(rf"\b{NAME}\b")
+TITLE = re.compile(rf"(?:{TITLES})\.?")
 
 # Characters that may stand for each other.
 ALPHABETS = [
@@ -115,10 +150,10 @@ def _email(text: str, key: bytes) -> str:
 def _person(text: str, key: bytes) -> str:
     out = []
     for word in text.split(" "):
-        names = next((names for names in (MALE, FEMALE) if word in names), None)
+        names = next((names for names in NAMES if word in names), None)
         if names:
             word = names[(names.index(word) + 1 + _shift(key, names[0], len(names) - 1)) % len(names)]
-        elif not re.fullmatch(rf"(?:{TITLES})\.?", word):
+        elif not TITLE.fullmatch(word):
             word = permute_text(word, key, "surname")
         out.append(word)
     return " ".join(out)
@@ -134,8 +169,28 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return make(value, key)
 
 
+def split_text(text: str) -> list[tuple[str | None, str]]:
+    """``text`` in parts, each with the kind of entity that it is, or None.
+
+    Each name of a person found in the text is one wherever else it stands alone.
+    """
+    if not (SIGN.search(text) or PERSON_SIGN.search(text)):
+        return [(None, text)]
+    found = [(m.lastgroup, m.start(), m.end()) for m in ENTITY.finditer(text)]
+    known = {w for kind, start, end in found if kind == "person" for w in text[start:end].split(" ") if not TITLE.fullmatch(w)}
+    if known:
+        taken = {at for kind, start, end in found for at in range(start, end)}
+        found += [("person", m.start(), m.end()) for m in NAME_WORD.finditer(text) if m[0] in known and m.start() not in taken]
+        found.sort(key=lambda x: x[1])
+    parts, at = [], 0
+    for kind, start, end in found:
+        parts += [(None, text[at:start]), (kind, text[start:end])]
+        at = end
+    return [*parts, (None, text[at:])]
+
+
 def find_entities(text: str) -> list[tuple[str, str]]:
-    return [(m.lastgroup, m[0]) for m in ENTITY.finditer(text)]
+    return [(kind, value) for kind, value in split_text(text) if kind]
 
 
 def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
@@ -150,8 +205,9 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> Dat
         out, counts = [], []
         for text in texts:
             new, n = text.as_py(), 0
-            if new and (SIGN.search(new) or PERSON_SIGN.search(new)):
-                new, n = ENTITY.subn(lambda m: surrogate(m.lastgroup, m[0], key), new)
+            if new:
+                parts = split_text(new)
+                new, n = "".join(surrogate(kind, value, key) if kind else value for kind, value in parts), len(parts) // 2
             out.append(new)
             counts.append(n)
         return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(counts, pa.int32())], ["text", "n"])
@@ -177,5 +233,10 @@ def find_collisions(docs: DataFrame, key: bytes, text_col: str = "text") -> Data
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: bytes = b"documents") -> DataFrame:
-    """Every document with its personal data replaced."""
-    return replace_entities(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), key)
+    """Every document with its personal data replaced. Surrogates that collide are written
+    to the table ``surrogate-collisions`` in the work folder, and a warning gives their number."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    collisions = written(find_collisions(docs, key), "surrogate-collisions").count()
+    if collisions:
+        warnings.warn(f"{collisions} surrogates stand for several values or are found in the texts; see surrogate-collisions", stacklevel=2)
+    return replace_entities(docs, key)

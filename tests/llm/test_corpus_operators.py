@@ -165,6 +165,13 @@ def test_surrogates_keep_form_distinctness_and_coreference(spark):
     assert surrogates.find_collisions(df, b"key").count() == 0
 
 
+def test_names_are_found_by_wider_evidence():
+    # Made-up people.
+    text = "Olga Petrova met Mr. John Smith. Smith said that Зоя Петрова and Ελένη Παππά left. The house stood. Анна пошла домой."
+    found = [value for _, value in surrogates.find_entities(text)]
+    assert found == ["Olga Petrova", "Mr. John Smith", "Smith", "Зоя Петрова", "Ελένη Παππά"]
+
+
 PAGE = "<html><head><title>t</title></head><body><nav><a href='/'>Menu</a></nav>{}<div class='ad'>Buy</div><footer>&copy;</footer></body></html>"
 
 
