@@ -131,7 +131,7 @@ def test_near_duplicates_are_one_group(docs):
     groups = dict(texts_of(near_duplicates.group_near_duplicates(docs), "component_id"))
     assert {i for i, c in groups.items() if c == 14} == {14, 15, 16, 17}
     assert all(groups[i] == i for i in range(14))
-    assert {i for (i,) in texts_of(near_duplicates.drop_near_duplicates(docs))} == set(range(len(TEXTS))) - {15, 16, 17}
+    assert [i for (i,) in texts_of(near_duplicates.drop_near_duplicates(docs))] == [i for i in range(len(TEXTS)) if i not in (15, 16, 17)]
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
