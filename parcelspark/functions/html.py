@@ -101,6 +101,7 @@ def values_of(matches: Column) -> Column:
 def values_joined(matches: Column, sep: str = " ") -> Column:
     """Texts of the matched nodes joined by ``sep``, white-space runs made one space.
 
-    ``" "`` gives one line of text; ``", "`` a comma list. No match gives ``''``.
+    ``" "`` gives one line of text; ``", "`` a comma list, in which a blank value keeps
+    its place. No match gives ``''``.
     """
-    return F.array_join(F.transform(values_of(matches), lambda x: squish(x)), sep)
+    return squish(F.array_join(F.transform(matches, lambda n: F.coalesce(text_of(n), F.lit(""))), sep))

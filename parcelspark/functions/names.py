@@ -31,7 +31,7 @@ def name_by_comma(name: Column | str, trim: bool = True, on_missing: str = "empt
     n = col(name)
     has = F.instr(n, ",") > 0
     last = F.substring_index(n, ",", 1)
-    first = F.substring(n, F.instr(n, ",") + 1, 1 << 30)
+    first = F.substring(n, F.instr(n, ",") + 1, F.length(n))
     if trim:
         last, first = strip_ws(last), strip_ws(first)
     if on_missing == "whole":

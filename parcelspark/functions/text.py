@@ -90,7 +90,8 @@ def repair_exponent(c: Column | str) -> Column:
     moved = F.rpad(F.concat(whole, fraction), F.greatest(F.length(whole) + shift, F.lit(0)), "0")
     digits = F.regexp_replace(moved, "^0+(?=.)", "")
     digits = F.when(digits == "", "0").otherwise(F.concat(F.when(digits != "0", F.replace(sign, F.lit("+"))).otherwise(""), digits))
-    readable = t.rlike(EXPONENT_FORM) & (F.abs(t.try_cast("double")) < float("inf"))
+    # Most ids have no 'e'; the patterns run only on those that do.
+    readable = F.lower(t).contains("e") & t.rlike(EXPONENT_FORM) & (F.abs(t.try_cast("double")) < float("inf"))
     return F.when(readable, digits).otherwise(col(c))
 
 

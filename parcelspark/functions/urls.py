@@ -38,7 +38,7 @@ def listing_link(host: Column | str, auction_date_text: Column | str) -> Column:
 
 def url_auction_date(url: Column | str) -> Column:
     """The ``AUCTIONDATE=MM/DD/YYYY`` parameter of a preview url, as a date."""
-    txt = F.regexp_extract(col(url), r"(?i)AUCTIONDATE=([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})", 1)
+    txt = F.regexp_extract(col(url), r"(?i)AUCTIONDATE=([0-9]{2}/[0-9]{2}/[0-9]{4})", 1)
     return F.try_to_date(F.nullif(txt, F.lit("")), "MM/dd/yyyy")
 
 

@@ -26,6 +26,7 @@ from parcelspark.operators.shred import shred_pages
 BLOCK_CLASS = "AUCTION_ITEM PREVIEW"
 STATUS_CLASS = "ASTAT_MSGB"
 LABEL_CLASS = "AD_LBL"
+VALUE_CLASS = "AD_DTA"
 # Host slugs whose blocks use the div layout (label div, value div).
 DIV_LAYOUT_SLUGS = ("myorangeclerk",)
 # Labels a div-layout block must carry, else it is quarantined.
@@ -41,7 +42,7 @@ BLOCK_FIELDS = (
 
 def shredded_pages(pages: DataFrame) -> DataFrame:
     """Page rows with ``host``, ``auction_date`` and the node array."""
-    carried = [c for c in ("owner_url_label",) if c in pages.columns]
+    carried = [c for c in ("owner_url_label", "fetched_at") if c in pages.columns]
     pages = pages.select("page_id", "url", "html", *carried)
     return shred_pages(pages).withColumns(
         {"host": url_host("url"), "auction_date": url_auction_date("url")}

@@ -32,6 +32,8 @@ KINDS = (
 FIRST_TWO_ONLY_SLUGS = ("putnam", "baker")
 # Section headings of the section layout (compared lower-cased and trimmed).
 OWNER_SECTION = "owner information"
+# Labels that pages of the newline layout may carry, whatever their rule lists.
+NEWLINE_LIST_LABELS = ("Property Owners", "Mailing Address On File:", "Incorrect Mailing Address?")
 VALUES_SECTION = "assessed & taxable values"
 HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 NBSP = "\u00a0"
@@ -173,7 +175,7 @@ def tail_address() -> Column:
     split = F.flatten(
         F.transform(name_lines, lambda x: H.nonblank(F.transform(F.split(x, "&"), lambda y: strip_ws(y))))
     )
-    split = F.transform(split, lambda x: F.when(x.startswith("%"), strip_ws(F.substring(x, 2, 1 << 30))).otherwise(x))
+    split = F.transform(split, lambda x: F.when(x.startswith("%"), strip_ws(F.substring(x, F.lit(2), F.length(x)))).otherwise(x))
     names = F.when(n >= 3, split).otherwise(lines)
     address = F.when(n >= 3, F.array_join(F.slice(lines, -2, 2), " "))
     return _by_space(names, address)
@@ -194,14 +196,14 @@ def plus_continuation() -> Column:
 
 
 def newline_list() -> Column:
-    """Labelled name and address blocks; the rule's labels and ``Property Owners`` removed."""
+    """Labelled name and address blocks; the rule's labels and those of the layout removed."""
     nodes = F.col("nodes")
 
     def block(marker: str) -> Column:
         divs = F.filter(nodes, lambda n: (n["tag"] == "div") & (F.instr(n["text"], marker) > 0))
         return F.try_element_at(divs, F.lit(-1))["text"]
 
-    labels = F.concat(F.split(F.col("strip_pattern"), "\\|"), F.array(F.lit("Property Owners")))
+    labels = F.concat(F.split(F.col("strip_pattern"), "\\|"), F.array(*[F.lit(x) for x in NEWLINE_LIST_LABELS]))
     labels = F.filter(labels, lambda x: x != "")
 
     def unlabel(text: Column) -> Column:

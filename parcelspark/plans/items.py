@@ -27,6 +27,7 @@ from parcelspark.functions.urls import listing_link, url_host
 from parcelspark.operators.lookup import with_alias
 from parcelspark.operators.route import LOOKUP_ROUTES, missing_owner, route_columns
 from parcelspark.schema import ITEM_COLUMNS
+from parcelspark.sources.headed_csv import read_by_header
 from parcelspark.sources.tables import read_table
 
 
@@ -34,6 +35,15 @@ def _items(spark: SparkSession, tables_dir: str, columns: list[str] | None = Non
     return read_table(spark, tables_dir, "auction_items", columns)
 
 
+def import_handoff_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Handed-off CSV files of any column layouts at ``path`` as one all-text record table.
+
+    Blank texts become NULL; all others stay as written. See ``read_by_header``.
+    """
+    rows = read_by_header(spark, path, ITEM_COLUMNS)
+    return rows.select(*[F.when(~is_blank(c), F.col(c)).alias(c) for c in ITEM_COLUMNS])
+
+
 def auction_type_relabel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display label and row count of every raw auction type value."""
     df = _items(spark, tables_dir, ["auction_state"])

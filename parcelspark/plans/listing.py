@@ -8,7 +8,7 @@ host and day, a join with the skip list or the owner pages).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelspark import sql as S
@@ -29,31 +29,41 @@ RECORD_COLUMNS = [
     "page_id", "block_pos", "host", "auction_date", "auction_status", "auction_type", "case_number",
     "final_judgment_amount", "parcel_id", "parcel_url", "property_street", "city_line", "assessed_value",
 ]
+# Page numbers generated in one array.
+PAGE_NUMBER_RUN = 1 << 16
 
 
-def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "listing_pages", ["page_id", "url", "html"])
+def _pages(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    return read_table(spark, tables_dir, "listing_pages", ["page_id", "url", "html", *more])
 
 
-def preview_blocks(spark: SparkSession, tables_dir: str, hosts: DataFrame | None = None) -> DataFrame:
+def preview_blocks(
+    spark: SparkSession, tables_dir: str, hosts: DataFrame | None = None, more: tuple[str, ...] = ()
+) -> DataFrame:
     """Shredded preview pages with their ``blocks`` array (good and bad blocks).
 
-    With ``hosts`` (one column, host) only pages of these hosts are parsed.
+    With ``hosts`` (one column, host) only pages of these hosts are parsed. ``more``
+    names further page columns to keep.
     """
     rules = read_table(spark, tables_dir, "owner_rules")
-    pages = _pages(spark, tables_dir)
+    pages = _pages(spark, tables_dir, *more)
     if hosts is not None:
         pages = pages.join(hosts, url_host(pages["url"]) == hosts["host"], "left_semi")
     return L.with_blocks(L.preview_pages(pages, rules))
 
 
-def all_blocks(spark: SparkSession, tables_dir: str, hosts: DataFrame | None = None) -> DataFrame:
+def all_blocks(
+    spark: SparkSession, tables_dir: str, hosts: DataFrame | None = None, more: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per block of every preview page, with the page url and the bad reason."""
-    return L.explode_blocks(preview_blocks(spark, tables_dir, hosts), ["page_id", "url", "host", "auction_date"])
+    pages = preview_blocks(spark, tables_dir, hosts, more)
+    return L.explode_blocks(pages, ["page_id", "url", "host", "auction_date", *more])
 
 
-def good_blocks(spark: SparkSession, tables_dir: str, hosts: DataFrame | None = None) -> DataFrame:
-    return all_blocks(spark, tables_dir, hosts).filter(F.col("reason").isNull())
+def good_blocks(
+    spark: SparkSession, tables_dir: str, hosts: DataFrame | None = None, more: tuple[str, ...] = ()
+) -> DataFrame:
+    return all_blocks(spark, tables_dir, hosts, more).filter(F.col("reason").isNull())
 
 
 def write_listing_blocks(spark: SparkSession, tables_dir: str) -> str:
@@ -90,20 +100,20 @@ def extract_listing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocks that cannot be extracted, with page url and reason (written, then read back)."""
-    path = write_listing_blocks(spark, tables_dir)
-    return _read_blocks(spark, path, "quarantine").select("page_id", "block_pos", "url", "reason")
+    bad = all_blocks(spark, tables_dir).filter(F.col("reason").isNotNull())
+    return sinks.stored(bad.select("page_id", "block_pos", "url", "reason"), "quarantined_blocks")
 
 
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages, blocks and failed blocks per host and day, host totals and the run total.
 
     Block counts come from each page's block array, so nothing is exploded; the
-    rollup adds the true host and run totals. The table is written per run; the
-    aggregation stays parallel and only its small result (one row per host and
-    day) is moved into the single output file.
+    rollup adds the true host and run totals. A page without a readable date has no
+    day row and one without a host no host row: they count in the totals above. The
+    table is written per run.
     """
     pages = preview_blocks(spark, tables_dir).select(
-        "host",
+        F.nullif("host", F.lit("")).alias("host"),
         "auction_date",
         "page_id",
         F.size("blocks").alias("nb"),
@@ -113,36 +123,79 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("page_id").alias("n_pages"),
         F.sum("nb").cast("bigint").alias("n_blocks"),
         F.sum("nf").cast("bigint").alias("n_failed"),
+        F.grouping_id().alias("level"),
     )
-    path = run_path(spark, "run_metrics")
-    metrics.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    day, host, run = (F.col("level") == level for level in (0, 1, 3))
+    named = F.col("host").isNotNull()
+    metrics = metrics.filter(run | (host & named) | (day & named & F.col("auction_date").isNotNull())).drop("level")
+    return sinks.stored(metrics, "run_metrics")
 
 
 def page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host-days whose fetched pages do (not) cover every page the pager announces.
 
-    Distinct page numbers cover ``1..total`` exactly when there are ``total`` of
-    them and the smallest is at least 1 and the largest at most ``total``; so plain
-    aggregates decide it and no host-day's page list is ever gathered.
+    Repeated fetches are merged first, so a host-day is only as large as its number of
+    different pages. Pages with numbers beyond the announced ones change nothing.
     """
     pages = L.with_pager(L.preview_pages(_pages(spark, tables_dir)))
-    agg = pages.groupBy("host", "auction_date").agg(
-        F.count_distinct("page_no").alias("pages_seen"),
-        F.max("total").alias("pages_total"),
-        F.min("page_no").alias("first_seen"),
-        F.max("page_no").alias("last_seen"),
+    numbers = pages.groupBy("host", "auction_date", "page_no").agg(F.max("total").alias("total"))
+    total = F.max("total").over(Window.partitionBy("host", "auction_date"))
+    numbers = numbers.withColumn("pages_total", total)
+    days = numbers.groupBy("host", "auction_date").agg(
+        F.count("page_no").alias("pages_seen"),
+        F.max("pages_total").alias("pages_total"),
+        F.count_if(F.col("page_no").between(1, F.col("pages_total"))).alias("covered"),
+    )
+    complete = F.coalesce(F.col("covered") == F.greatest("pages_total", F.lit(0)), F.lit(False))
+    return days.select(
+        "host", "auction_date", "pages_seen", "pages_total",
+        (F.col("pages_total").isNotNull() & complete).alias("complete"),
     )
-    total = F.col("pages_total")
-    complete = (
-        total.isNotNull()
-        & (F.col("pages_seen") == total)
-        & F.coalesce(F.col("first_seen") >= 1, F.lit(True))
-        & F.coalesce(F.col("last_seen") <= total, F.lit(True))
+
+
+def page_numbers(days: DataFrame) -> DataFrame:
+    """``(host, auction_date, page_no)`` for 1 to ``pages_total`` of each row of ``days``.
+
+    Numbers are made in runs, so a pager that announces a billion pages costs rows,
+    never one huge array.
+    """
+    total = F.col("pages_total").cast("bigint")
+    one, step = (F.lit(n).cast("bigint") for n in (1, PAGE_NUMBER_RUN))
+    runs = days.filter(total >= 1).withColumn("first", F.explode(F.sequence(one, total, step)))
+    run = F.sequence(F.col("first"), F.least(F.col("first") + step - one, total)).cast("array<int>")
+    return runs.select("host", "auction_date", F.explode(run).alias("page_no"))
+
+
+def preview_fetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result pages still to fetch.
+
+    ``day_not_fetched``: an active calendar day of a seeded host without any preview
+    page; its first page is listed. ``page_missing``: a page number that the pager of a
+    fetched day announces and no fetched page has. Fetched pages are parsed once and
+    written; the rest works on their page numbers.
+    """
+    pages = L.with_pager(L.preview_pages(_pages(spark, tables_dir))).select(
+        F.lower("host").alias("host"), "auction_date", "page_no", "total"
     )
-    return agg.select(
-        "host", "auction_date", F.col("pages_seen").cast("bigint").alias("pages_seen"), "pages_total",
-        complete.alias("complete"),
+    pages = sinks.stored(pages.filter((F.col("host") != "") & F.col("auction_date").isNotNull()), "result_pages")
+    fetched = pages.groupBy("host", "auction_date").agg(F.max("total").alias("pages_total"))
+    day = ["host", "auction_date"]
+    unseen = expand_calendar_days(spark, tables_dir).join(fetched, day, "left_anti")
+    unseen = unseen.select(*day, F.lit(1).alias("page_no"), F.lit("day_not_fetched").alias("reason"))
+    missing = page_numbers(fetched).join(pages, [*day, "page_no"], "left_anti")
+    queue = unseen.unionByName(missing.withColumn("reason", F.lit("page_missing")))
+    return queue.withColumn("auction_link", listing_link("host", F.date_format("auction_date", "MM/dd/yyyy")))
+
+
+def joined_page_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All value cells of each preview page as one comma list and as one text."""
+    pages = L.preview_pages(_pages(spark, tables_dir))
+    values = F.filter("nodes", lambda n: H.has_class(n, L.VALUE_CLASS))
+    return pages.select("page_id", values.alias("found")).select(
+        "page_id",
+        H.values_joined(F.col("found"), ", ").alias("values_comma"),
+        H.values_joined(F.col("found"), " ").alias("values_space"),
+        F.size("found").alias("n_values"),
     )
 
 
@@ -218,13 +271,17 @@ def active_calendar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expand_calendar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active auction days of every seeded host with the listing link of each day."""
-    raw_seeds = read_seeds(spark, table_path(tables_dir, "auction_seeds"))
-    seeds = seed_table(raw_seeds)
-    hosts = seeds.select(F.col("host").alias("seed_host")).distinct()
-    days = _active_days(spark, tables_dir).withColumn("auction_date", F.try_to_date("dayid", "MM/dd/yyyy"))
-    days = days.filter(F.col("auction_date").isNotNull())
-    days = days.join(hosts, days["host"] == hosts["seed_host"], "left_semi")
+    """Active auction days of every seeded host with the listing link of each day.
+
+    Seed lists and pages write hosts in any case, so they are compared and returned in
+    lower case.
+    """
+    seeds = seed_table(read_seeds(spark, table_path(tables_dir, "auction_seeds")))
+    hosts = seeds.select(F.lower("host").alias("host")).distinct()
+    days = _active_days(spark, tables_dir).select(
+        F.lower("host").alias("host"), F.try_to_date("dayid", "MM/dd/yyyy").alias("auction_date"), "dayid"
+    )
+    days = days.filter(F.col("auction_date").isNotNull()).join(hosts, "host", "left_semi")
     return days.groupBy("host", "auction_date").agg(F.min("dayid").alias("dayid")).select(
         "host", "auction_date", listing_link("host", "dayid").alias("auction_link")
     )

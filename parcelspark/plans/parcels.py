@@ -100,7 +100,7 @@ def split_at_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(
         "lookup_id",
         strip_ws(F.substring_index("owner_name", "-", 1)).alias("before_dash"),
-        F.when(F.instr(pid, ":") > 0, F.substring(pid, F.instr(pid, ":") + 1, 1 << 30)).alias("after_colon"),
+        F.when(F.instr(pid, ":") > 0, F.substring(pid, F.instr(pid, ":") + 1, F.length(pid))).alias("after_colon"),
     )
 
 
@@ -120,7 +120,7 @@ def strip_name_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
         "lookup_id",
         strip_ws(F.replace(F.col("owner_name"), F.lit("&"), F.lit(""))).alias("no_amp"),
         strip_ws(F.replace(F.col("owner_name"), F.lit("+"), F.lit(""))).alias("no_plus"),
-        F.when(t.startswith("%"), strip_ws(F.substring(t, 2, 1 << 30))).otherwise(t).alias("no_care_of"),
+        F.when(t.startswith("%"), strip_ws(F.substring(t, F.lit(2), F.length(t)))).otherwise(t).alias("no_care_of"),
     )
 
 

@@ -7,11 +7,11 @@ joined back to every record once, so repeats of a record cost one hash-join prob
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark import sql as S
-from parcelspark.functions.text import is_blank, money, strip_ws
+from parcelspark.functions.text import blank_to_null, is_blank, money, strip_ws
 from parcelspark.operators import match as M
 from parcelspark.operators.route import decide, missing_owner, owner_from_match, reconcile, route_columns
 from parcelspark.session import run_path
@@ -142,10 +142,7 @@ def reconciled(spark: SparkSession, tables_dir: str) -> DataFrame:
         "auction_link", "case_number", "county", "route",
         F.col("new_assessed").alias("assessed_value"),
         F.col("judgment_amount").alias("final_judgment_amount"),
-        *[F.col(f"new_{c}").alias(c) for c in (
-            "full_name", "first_name", "last_name", "alternate_defendant_1", "alternate_defendant_2",
-            "current_address",
-        )],
+        *[F.col(f"new_{c}").alias(c) for c in OWNER_COLUMNS],
         "matched_lookup_id",
     )
 
@@ -166,6 +163,32 @@ def unmatched_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.filter(~all_blank).distinct()
 
 
+OWNER_COLUMNS = (
+    "full_name", "first_name", "last_name", "alternate_defendant_1", "alternate_defendant_2", "current_address",
+)
+
+
+def changed_values(df: DataFrame) -> DataFrame:
+    """One row for each value that reconciliation changed in ``df``, a result of ``reconcile``.
+
+    Such rows hold the old values beside the new ones, so nothing is joined back and
+    repeated records keep their own changes. Texts are compared trimmed, amounts as numbers.
+    """
+    def change(field: str, before: Column, after: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), before.alias("before"), after.alias("after"))
+
+    amounts = [F.col(c).cast("string") for c in ("assessed_amount", "new_assessed")]
+    changes = [change("assessed_value", *amounts)]
+    changes += [change(c, blank_to_null(c), blank_to_null(f"new_{c}")) for c in OWNER_COLUMNS]
+    differing = F.filter(F.array(*changes), lambda c: ~c["before"].eqNullSafe(c["after"]))
+    return df.select("auction_link", "case_number", "county", "route", "matched_lookup_id", F.inline(differing))
+
+
+def reconcile_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that reconciliation changed, before and after, for review before delivery."""
+    return changed_values(reconcile(routed_matches(spark, tables_dir)))
+
+
 _PARCELS = f"""
   SELECT lookup_id, {S.strip_ws('parcel_id')} AS p_pid, lower(county) AS p_county,
          lower({S.squish('street')}) AS p_street, regexp_replace(parcel_id, '[^0-9]', '', 'g') AS p_digits,
@@ -322,6 +345,19 @@ FROM n"""
 
 RECONCILE_WITH_PARCEL_SOURCE_SQL = _RECONCILED + "\n"
 
+_OWNER_CHANGES = "".join(
+    f" UNION ALL SELECT *, '{c}', {S.blank_to_null(f'old_{c}')}, {S.blank_to_null(c)} FROM rec" for c in OWNER_COLUMNS
+)
+RECONCILE_CHANGE_LOG_SQL = f"""
+WITH rec AS ({_RECONCILED.removesuffix("FROM n")}, am AS old_assessed,
+             {', '.join(f'n.{c} AS old_{c}' for c in OWNER_COLUMNS)} FROM n),
+changes AS (
+  SELECT *, 'assessed_value' AS field, CAST(old_assessed AS VARCHAR) AS before, CAST(assessed_value AS VARCHAR) AS after
+  FROM rec{_OWNER_CHANGES})
+SELECT auction_link, case_number, county, route, matched_lookup_id, field, before, after
+FROM changes WHERE before IS DISTINCT FROM after
+"""
+
 UNMATCHED_REPORT_SQL = f"""
 WITH rec AS ({_RECONCILED})
 SELECT DISTINCT {S.strip_ws('case_number')} AS case_number, {S.strip_ws('county')} AS county,

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from parcelspark import sql as S
 from parcelspark.functions.text import strip_ws
 from parcelspark.functions.urls import calendar_url, host_slug, url_host
-from parcelspark.schema import SEED_REQUIRED_COLUMNS
+from parcelspark.schema import SEED_CSV_COLUMNS, SEED_REQUIRED_COLUMNS
 from parcelspark.session import run_path
+from parcelspark.sources.headed_csv import read_by_header
 from parcelspark.sources.tables import read_table, table_path
 
 
@@ -76,6 +77,17 @@ def ingest_seed_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def import_seed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Seed table from CSV files with columns ``URL`` and ``mapwise``; the last line of a url wins.
+
+    Lines rank by file name and place in the file, however Spark splits the files.
+    """
+    lines = read_by_header(spark, path, SEED_CSV_COLUMNS, line="seed_pos")
+    flag = F.lower(strip_ws("mapwise"))
+    flag = F.when(flag == "true", True).when(flag == "false", False)
+    return seed_table(lines.select(F.col("URL").alias("url"), "seed_pos", flag.alias("mapwise"))).drop("seed_pos")
+
+
 _CAL = f"split_part(regexp_replace(url, '/+$', ''), '?', 1) || '?zaction=USER&zmethod=CALENDAR'"
 INGEST_SEED_LIST_SQL = f"""
 WITH s AS ({SEED_LAST_WINS_SQL}),

@@ -13,3 +13,5 @@ ITEM_COLUMNS = (
 
 # Columns a seed list must have.
 SEED_REQUIRED_COLUMNS = ("url", "mapwise")
+# Their names in a seed list that comes as CSV.
+SEED_CSV_COLUMNS = ("URL", "mapwise")

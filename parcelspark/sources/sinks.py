@@ -62,8 +62,9 @@ def write_csv_snapshot(df: DataFrame, path: str, columns: tuple[str, ...] = ITEM
 def put_in_place(spark: SparkSession, new: str, path: str) -> None:
     """Make the complete folder ``new`` the folder ``path``.
 
-    What stood there before is set aside under a new name next to it, not deleted,
-    so ``path`` only ever holds one complete version.
+    What stood there before is set aside as ``<path>-replaced-<milliseconds>-<id>``, so
+    ``path`` only ever holds one complete version. Versions set aside are kept until their
+    owner deletes them: this library deletes nothing that an earlier run wrote.
     """
     jvm = spark.sparkContext._jvm
     source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (new, path))

@@ -11,23 +11,37 @@ from parcelspark.schema import ITEM_COLUMNS
 from parcelspark.streaming.runner import job_location, read_stream, run_until_caught_up
 
 
+# Files that one batch may write for one county.
+FILES_PER_COUNTY = 4
+
+
 def append_by_county(spark: SparkSession, source: str, files_per_batch: int | None = None) -> str:
     """Append the records at ``source`` batch by batch to a county-partitioned table.
 
     The Parquet file sink commits each micro-batch in its own metadata log, and the
     checkpoint records which input files were taken: a stop at any point followed
-    by a restart neither loses nor repeats a batch. Returns the table path.
+    by a restart neither loses nor repeats a batch. Each batch writes at most
+    ``FILES_PER_COUNTY`` files for a county, so a county with most of the rows is still
+    written by several tasks. Returns the table path.
     """
     target, checkpoint = job_location(spark, "items_by_county", source)
     stream = read_stream(spark, source, files_per_batch) if files_per_batch else read_stream(spark, source)
-    writer = stream.writeStream.format("parquet").partitionBy("county").outputMode("append")
+    part = F.pmod(F.xxhash64("auction_link", "case_number"), F.lit(FILES_PER_COUNTY))
+    rows = stream.withColumn("county_text", F.col("county")).repartition("county", part)
+    writer = rows.writeStream.format("parquet").partitionBy("county").outputMode("append")
     run_until_caught_up(writer, checkpoint, target)
     return target
 
 
 def read_by_county(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The county-partitioned table, read through its commit log with the input schema."""
-    return spark.read.schema(schema).parquet(target)
+    """The county-partitioned table, read through its commit log with the input schema.
+
+    Folder names can't tell an empty county from a missing one, so the text itself is
+    kept beside them.
+    """
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("county_text", T.StringType())])).parquet(target)
+    county = F.coalesce("county_text", "county").alias("county")
+    return rows.select(*[county if c == "county" else c for c in schema.names])
 
 
 def row_hash(columns: tuple[str, ...] = ITEM_COLUMNS) -> F.Column:

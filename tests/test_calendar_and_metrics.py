@@ -44,15 +44,15 @@ def test_active_days_match_brute_force(spark, request, which):
 
 
 def test_expanded_days_match_brute_force(spark, sf001):
-    seed_hosts = {r["host"] for r in seeds.ingest_seed_list(spark, sf001).collect()}
+    seed_hosts = {r["host"].lower() for r in seeds.ingest_seed_list(spark, sf001).collect()}
     want = {}
     for _, host, dayid, _ in brute_active_days(sf001):
         try:
             day = datetime.strptime(dayid, "%m/%d/%Y").date()
         except ValueError:
             continue
-        if host in seed_hosts:
-            want.setdefault((host, day), set()).add(dayid)
+        if host.lower() in seed_hosts:
+            want.setdefault((host.lower(), day), set()).add(dayid)
     got = {(r["host"], r["auction_date"]): r["auction_link"]
            for r in listing.expand_calendar_days(spark, sf001).collect()}
     assert set(got) == set(want)

@@ -92,3 +92,22 @@ def test_county_append_query_round_trips(spark, request, which):
     got = delivery.append_items_by_county(spark, tables_dir)
     want = spark.read.parquet(os.path.join(tables_dir, "auction_items.parquet")).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_county_append_keeps_empty_counties_and_writes_few_files(spark, tmp_path):
+    # Made-up records: one county holds most of them, two have no county text.
+    rows = [("link", f"C-{i}", "" if i == 0 else None if i == 1 else "hot") for i in range(4000)]
+    df = spark.createDataFrame(rows, "auction_link string, case_number string, county string")
+    source = str(tmp_path / "records")
+    df.repartition(16).write.parquet(source)
+    # So few rows would be merged into one task.
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        target = stream_items.append_by_county(spark, source)
+    finally:
+        spark.conf.unset(merge)
+    got = stream_items.read_by_county(spark, target, df.schema)
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == sorted(rows, key=lambda r: r[1])
+    files = [f for f in os.listdir(os.path.join(target, "county=hot")) if f.endswith(".parquet")]
+    assert 1 < len(files) <= stream_items.FILES_PER_COUNTY

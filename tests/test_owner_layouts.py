@@ -96,8 +96,7 @@ def test_plus_continuation(records):
 
 
 def test_newline_list(records):
-    assert fields(records[8], *NAMES) == ("DOE, ALEX", " ALEX", "DOE", "ROE SAM", None,
-                                          "Mailing Address On File: 1 OAK RD SAMPLETON FL")
+    assert fields(records[8], *NAMES) == ("DOE, ALEX", " ALEX", "DOE", "ROE SAM", None, "1 OAK RD SAMPLETON FL")
 
 
 def test_line_count(records):

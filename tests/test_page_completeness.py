@@ -19,7 +19,7 @@ def brute(pages):
     out = {}
     for key, g in groups.items():
         total = max(g["totals"]) if g["totals"] else None
-        complete = total is not None and g["seen"] == set(range(1, total + 1))
+        complete = total is not None and g["seen"] >= set(range(1, total + 1))
         out[key] = (len(g["seen"]), total, complete)
     return out
 

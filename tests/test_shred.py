@@ -72,5 +72,5 @@ def test_values_joined_and_listed(spark):
     ).first()
     assert row.listed == ["A\u00a0 one", "B\ntwo", "C"]
     assert row.spaced == "A one B two C"
-    assert row.commas == "A one, B two, C"
+    assert row.commas == "A one, , B two, C"
     assert row.none == ""
