@@ -24,9 +24,13 @@ def row_number_within(
     order: list[Column],
     out: str = "position",
     num_partitions: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """``df`` with ``out`` = 1-based row number within ``group_cols`` in ``order``.
 
+    With ``weight``, a column of whole numbers, a row counts that many times, and ``out``
+    is the number of its last one.
+
     ``order`` must make rows of one group distinct (include a unique key), so the
     numbering is deterministic. ``df`` is read twice, once to sample it.
     """
@@ -39,8 +43,8 @@ def row_number_within(
     df.repartitionByRange(n, *sort).withColumn("_slice", F.spark_partition_id()).write.mode("errorifexists").parquet(path)
     ranged = spark.read.parquet(path)
     local = Window.partitionBy("_slice", *group_cols).orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    slices = numbered.groupBy("_slice", *group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    numbered = ranged.withColumn("_local", (F.sum(weight) if weight else F.row_number()).over(local))
+    slices = numbered.groupBy("_slice", *group_cols).agg(F.sum(weight or F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(
         F.col("_slice").alias("_o_slice"),

@@ -29,6 +29,10 @@ RECORD_COLUMNS = [
     "page_id", "block_pos", "host", "auction_date", "auction_status", "auction_type", "case_number",
     "final_judgment_amount", "parcel_id", "parcel_url", "property_street", "city_line", "assessed_value",
 ]
+DRIFT_FIELDS = (
+    "auction_status", "auction_type", "case_number", "final_judgment_amount", "parcel_id", "parcel_url",
+    "property_street", "city_line", "assessed_value",
+)
 # Page numbers generated in one array.
 PAGE_NUMBER_RUN = 1 << 16
 
@@ -199,6 +203,30 @@ def joined_page_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def layout_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each field could be read, per site and month, beside the month before.
+
+    Fields are counted within each page, so blocks are never made rows. A site whose
+    blocks are no longer found keeps its row for the field ``block``.
+    """
+    pages = preview_blocks(spark, tables_dir, more=("fetched_at",)).filter(F.col("host") != "")
+    filled = {f: F.size(F.array_compact(F.col(f"blocks.{f}"))) for f in DRIFT_FIELDS}
+    pages = pages.select(
+        F.lower("host").alias("host"), F.trunc("fetched_at", "month").alias("month"), F.size("blocks").alias("blocks"),
+        *[n.alias(f) for f, n in filled.items()],
+    )
+    months = pages.groupBy("host", "month").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if(F.col("blocks") > 0).alias("with_blocks"),
+        *[F.sum(c).alias(c) for c in ("blocks", *DRIFT_FIELDS)],
+    )
+    counts = [("block", "pages", "with_blocks"), *[(f, "blocks", f) for f in DRIFT_FIELDS]]
+    rows = [F.struct(F.lit(f).alias("field"), F.col(total).alias("n_total"), F.col(n).alias("n_filled")) for f, total, n in counts]
+    shares = months.select("host", "month", F.inline(F.array(*rows)))
+    shares = shares.withColumn("filled_share", F.when(F.col("n_total") > 0, F.col("n_filled") / F.col("n_total")))
+    before = Window.partitionBy("host", "field").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    return shares.withColumn("previous_share", F.last("filled_share", ignorenulls=True).over(before))
+
+
 def running_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position of every listing block within its host and day (page, then block order).
 
