@@ -39,10 +39,10 @@ def line_key(line: Column) -> Column:
 
 
 def key_hashes(text: Column, min_length: int) -> Column:
-    """Hash of each line's key; null for keys shorter than ``min_length`` code points."""
+    """128-bit hash of each line's key; null for keys shorter than ``min_length`` code points."""
+    keys = F.transform(lines_of(text), lambda x: F.when(F.char_length(F.trim(x, F.lit(WHITE))) >= min_length, line_key(x)))
     return F.transform(
-        lines_of(text),
-        lambda x: F.when(F.char_length(F.trim(x, F.lit(WHITE))) >= min_length, F.xxhash64(line_key(x))),
+        keys, lambda k: F.when(k.isNotNull(), F.struct(F.xxhash64(k).alias("h1"), F.xxhash64(k, F.lit(1)).alias("h2")))
     )
 
 
@@ -100,6 +100,8 @@ def mark_repeated_lines(
         .filter(F.col("documents") >= min_documents)
         .select("line", "last")
     )
+    # Written, so that a line found in very many documents can be joined by several tasks.
+    repeated = written(repeated, "repeated-lines")
     dropped = (
         postings.join(repeated, "line").filter(F.col("doc") < F.col("last")).groupBy("doc").agg(F.collect_set("line").alias("lines"))
     )
@@ -107,7 +109,7 @@ def mark_repeated_lines(
     marked = docs.join(
         dropped.select(F.col("doc").alias(doc), F.col("lines").alias(lines)).hint("shuffle_hash"), F.col(id_col) == F.col(doc), "left"
     )
-    keep = F.transform(hashes, lambda h: h.isNull() | ~F.array_contains(F.col(lines), F.coalesce(h, F.lit(0))))
+    keep = F.transform(hashes, lambda h: h.isNull() | ~F.array_contains(F.col(lines), h))
     return marked.withColumn(free_name(docs, "keep_lines"), F.when(F.col(lines).isNotNull(), pack_bits(keep))).drop(doc, lines)
 
 

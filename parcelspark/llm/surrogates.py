@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 import warnings
 from collections.abc import Callable
 from functools import lru_cache
@@ -64,6 +65,15 @@ PERSON = (
     rf"|(?!(?:{STARTS})\b){NAME} (?:{'|'.join(SURNAMES)}|[{UPPER}][^\W\d_]*(?:{ENDINGS})))\b"
 )
 
+# Dates, spans of years, decimals and numbers with points between thousands are no phone numbers.
+YEAR = r"(?:1\d|20)\d\d"
+PLAIN_NUMBER = "|".join([
+    rf"{YEAR}[ ./-](?:\d\d?[ ./-]\d\d?|{YEAR})(?!\d)",
+    rf"\d\d?[ ./-]\d\d?[ ./-](?:{YEAR}|\d\d)(?![ ./-]?\d)",
+    r"\d+\.\d+(?![.-]?\d)",
+    r"\d{1,3}(?:\.\d{3})+(?![.-]?\d)",
+])
+
 PATTERNS = {
     "secret": r"\b(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z_-]{20,})\b",
     "email": r"[\w%+-][\w.%+-]*@(?:[\w-]+\.)+[^\W\d_]{2,}",
@@ -71,7 +81,7 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b",
     "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]*\d)",
     "id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?![\w-]*\d)",
+    "phone": rf"(?<![\w.])(?!{PLAIN_NUMBER})(?=(?:[^\w\n]{{0,3}}\d){{7}})" r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,8}){1,4}(?![ .-]?[\w-]*\d)",
     "person": PERSON,
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
@@ -232,9 +242,14 @@ def find_collisions(docs: DataFrame, key: bytes, text_col: str = "text") -> Data
     return stands.groupBy("kind", "surrogate").agg(F.sum("values").alias("values")).filter("values > 1")
 
 
-def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: bytes = b"documents") -> DataFrame:
+def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
     """Every document with its personal data replaced. Surrogates that collide are written
-    to the table ``surrogate-collisions`` in the work folder, and a warning gives their number."""
+    to the table ``surrogate-collisions`` in the work folder, and a warning gives their number.
+
+    Give a secret ``key`` to get the same surrogates in several runs. Without one a new key
+    is drawn and forgotten, and nobody can turn the surrogates back.
+    """
+    key = key or secrets.token_bytes(32)
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     collisions = written(find_collisions(docs, key), "surrogate-collisions").count()
     if collisions:

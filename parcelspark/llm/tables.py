@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from parcelspark.session import run_path
 
@@ -27,6 +27,13 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Full address of a new folder for ``name`` in the shared work folder, wherever Spark resolves that."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_path(spark, name))
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(path).toUri().toString()
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a shared folder, for files that Spark has no writer for."""
     return fs.FileSystem.from_uri(uri if ":/" in uri else f"file://{uri}")

@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.llm.bpe import PIECES, parse_ranks, read_vocabulary, vocabulary_path
-from parcelspark.llm.tables import open_folder, written
+from parcelspark.llm.tables import new_folder, open_folder, written
 from parcelspark.llm.words import mix
-from parcelspark.session import run_path
 from parcelspark.sources.tables import read_table
 
 RECORD_TOKENS = 2048
@@ -139,4 +138,4 @@ def read_records(folder: str, file: str, first: int = 0, record_tokens: int = RE
 def training_shards(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Where each document stands in the training shards written of all documents."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    return write_shards(docs, run_path(spark, "shards"), read_vocabulary(path or vocabulary_path()))
+    return write_shards(docs, new_folder(spark, "shards"), read_vocabulary(path or vocabulary_path()))

@@ -30,8 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.llm.tables import open_folder, written
-from parcelspark.session import run_path
+from parcelspark.llm.tables import new_folder, open_folder, written
 from parcelspark.sources.tables import read_table
 
 BLOCK_CAPTURES = 1000
@@ -184,7 +183,7 @@ def fetch(wanted: DataFrame, directory: DataFrame, folder: str, id_col: str = "p
 
         for batch in batches:
             captures = []
-            for key in sorted({url_key(url.as_py(), page_id.as_py()) for page_id, url in zip(*batch.columns)}):
+            for key in batch.column("key").to_pylist():
                 # Captures of one key may begin in the block before those that start with it.
                 for i in range(max(bisect_left(keys, key) - 1, 0), bisect_right(keys, key)):
                     if i != block_at:
@@ -209,15 +208,20 @@ def fetch(wanted: DataFrame, directory: DataFrame, folder: str, id_col: str = "p
             file.close()
 
     columns = "page_id bigint, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint, payload binary"
-    # Repeated rows are one look-up, which finds all their captures. Ids and urls are small,
-    # the records behind them aren't, so the number of tasks doesn't follow the bytes here.
+    @F.arrow_udf("string")
+    def key_of(urls: pa.Array, ids: pa.Array) -> pa.Array:
+        return pa.array([url_key(url.as_py(), page_id.as_py()) for url, page_id in zip(urls, ids)], pa.string())
+
+    # Repeated rows are one look-up, which finds all their captures. In the order of the index
+    # each of its blocks is read about once. Keys are small, the records behind them aren't, so
+    # the number of tasks doesn't follow the bytes here.
     parts = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = wanted.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url")).distinct()
-    return keys.repartition(parts, "page_id", "url").mapInArrow(read, columns)
+    keys = written(wanted.select(key_of(F.col(url_col), F.col(id_col)).alias("key")).distinct(), "wanted-keys")
+    return keys.repartitionByRange(parts, "key").sortWithinPartitions("key").mapInArrow(read, columns)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fetched page as read back from the archives written of them."""
-    pages, folder = read_table(spark, tables_dir, "pages", ["page_id", "url", "html"]), run_path(spark, "warc")
+    pages, folder = read_table(spark, tables_dir, "pages", ["page_id", "url", "html"]), new_folder(spark, "warc")
     directory = build_index(write_archives(pages, folder), folder)
     return fetch(pages, directory, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -289,3 +289,16 @@ def test_pipeline_keeps_clean_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     got = corpus_pipeline.run(spark, tables)
     assert "token_ids" in got.columns and 0 < got.count() < spark.read.parquet(f"{tables}/documents.parquet").count()
+
+
+@pytest.mark.parametrize("text", [
+    "10.25", "2019-2020", "2024-01-05", "05.01.2024", "5/1/24", "1.234.567", "12345678", "1999 2001", "3.14159265", "2024/12/31",
+])
+def test_plain_numbers_are_no_phone_numbers(text):
+    assert surrogates.find_entities(f"In {text} there were {text}.") == []
+
+
+@pytest.mark.parametrize("text", ["+1 (555) 010-0199", "555-010-0199", "(555) 010 0199", "030 555 01 99", "+49 30 5550199"])
+def test_phone_numbers_are_found(text):
+    # Numbers made up for the test.
+    assert surrogates.find_entities(f"Call {text} today.") == [("phone", text)]
