@@ -3,24 +3,27 @@
 Documents are compared by their sets of word shingles. Equal sets are one class and
 are joined at once; the rest works on one row for each class.
 
-* A signature has ``COORDINATES`` MinHash values. Two sets with the similarity
-  sought agree in about 51 of 64, and in fewer than ``MATCHES`` almost never.
-* Two signatures that agree in ``MATCHES`` coordinates agree in one of the first
-  ``COORDINATES - MATCHES + 1``, so only this prefix is posted under its
-  coordinate-value pairs. Lists with one entry are skipped.
-* A long list is never expanded into all its pairs. Its entries are paired with a few
-  leaders: the class whose values are shared most, around which copies of one text lie,
-  and some drawn by hash, the same in all lists that have them.
-* Pairs that agree in enough coordinates are confirmed on the full sets of both texts,
-  the best pair of each class first, and joined classes become one component.
-* Then lists are made anew from several coordinates each, which holds the most similar
-  texts together, with new leaders. Only lists that still have several components count,
-  and only pairs between these. Each of ``FINER_ROUNDS`` such rounds finds most of the
-  links that are still missed.
+* A signature has ``COORDINATES`` MinHash values, and a class is posted under the first
+  ``POSTED`` of them. Two sets with the similarity sought agree in each with a chance of
+  four in five, so one pair in 10**11 shares no list. Lists with one entry are skipped.
+* First each list's entries are compared with a few leaders: the class whose values are
+  shared most, around which copies of one text lie, and some drawn by hash. That joins most
+  of a large group with few rows for each member.
+* Then every list that still has entries of several components is compared in full: all
+  its pairs across components, so no link between two components is left out.
+* Two marks of each class rule pairs out inside the join. The parity of how many shingles
+  fall on each of ``PARITY_BITS`` places differs in no more places than the sets have
+  shingles apart, so it never rules out a link. ``PLANES`` bits of all coordinates tell
+  unlike long texts apart: similar ones agree in about 51 of 64, and in fewer than
+  ``MATCHES`` about once in 10**8 pairs.
+* The pairs left are confirmed on the full sets of both texts, the best pair of each class
+  first, and joined classes become one component.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,12 +37,11 @@ from parcelspark.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 80
 COORDINATES = 64
-MATCHES = 40
-DRAWN_LEADERS = 8
-# Coordinates in each key of the finer lists, which each round draws anew, and their leaders.
-FINER_COORDINATES = (4, 6)
-FINER_LEADERS = 4
-FINER_ROUNDS = 2
+POSTED = 16
+MATCHES = 32
+PLANES = 4
+PARITY_BITS = 512
+DRAWN_LEADERS = 3
 
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -64,21 +66,36 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     for i in range(0, len(shingles), 1 << 14):
         h = shingles[i : i + (1 << 14), None] * _SEEDS
         low = np.minimum(low, (h ^ (h >> np.uint64(31))).min(axis=0))
-    return (mix(low) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return mix(low) >> np.uint64(32)
+
+
+def posting_keys(signature: np.ndarray) -> np.ndarray:
+    """The posted coordinates with their values, each as one number."""
+    return (np.arange(POSTED, dtype=np.uint64) << np.uint64(32) | signature[:POSTED]).view(np.int64)
+
+
+def marks(shingles: np.ndarray, signature: np.ndarray) -> np.ndarray:
+    """The lowest ``PLANES`` bits of all coordinates, one number for each bit, then the parity of the set."""
+    planes = signature >> np.arange(PLANES, dtype=np.uint64)[:, None] & np.uint64(1)
+    parity = np.bincount((mix(shingles) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(np.concatenate((planes.ravel(), parity)).astype(np.uint8)).view(np.int64)
 
 
 def _sketch(n: int):
-    @F.arrow_udf("struct<n_shingles: bigint, node: binary, signature: array<int>>")
+    @F.arrow_udf("struct<n_shingles: bigint, set_hash: binary, keys: array<bigint>, marks: array<bigint>>")
     def sketch(texts: pa.Array) -> pa.Array:
-        sizes, nodes, signatures = [], [], []
+        sizes, hashes, keys, marked = [], [], [], []
         for _, part in text_slices(texts):
             for s in shingle_sets(find_words(part, VISIBLE, lower=True), n):
                 sizes.append(len(s))
-                nodes.append(np.array([mix(s).sum(dtype=np.uint64), np.bitwise_xor.reduce(s * _SEEDS[0])]).tobytes() if len(s) else None)
-                signatures.append(signature(s) if len(s) else None)
+                hashes.append(np.array([mix(s).sum(dtype=np.uint64), np.bitwise_xor.reduce(s * _SEEDS[0])]).tobytes() if len(s) else None)
+                coordinates = signature(s)
+                keys.append(posting_keys(coordinates) if len(s) else None)
+                marked.append(marks(s, coordinates) if len(s) else None)
+        numbers = pa.list_(pa.int64())
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))],
-            ["n_shingles", "node", "signature"],
+            [pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), pa.array(keys, numbers), pa.array(marked, numbers)],
+            ["n_shingles", "set_hash", "keys", "marks"],
         )
 
     return sketch
@@ -96,48 +113,60 @@ def _similar(n: int, percent: int):
     return similar
 
 
-def posting_keys(signature: Column, turn: int) -> Column:
-    """Keys of a signature's lists: each value of the prefix, and after the first ``turn`` each
-    with the values of other coordinates."""
-    prefix = range(COORDINATES - MATCHES + 1)
-    if turn == 0:
-        return F.array(*[F.xxhash64(F.lit(i), signature[i]) for i in prefix])
-    draw = np.random.default_rng(turn)
-    keys = []
-    for size in FINER_COORDINATES:
-        for i in prefix:
-            others = draw.choice(np.delete(np.arange(COORDINATES), i), size - 1, replace=False)
-            keys.append(F.xxhash64(F.lit(size), F.lit(i), *[signature[int(c)] for c in (i, *others)]))
-    return F.array(*keys)
-
-
-def drawn(n: int, *salt: str) -> list[Column]:
-    """``n`` entries of a list, drawn by hash."""
-    return [F.min(F.struct(F.xxhash64("node", F.lit(i), *salt), "node", "component")) for i in range(n)]
-
-
-def candidate_pairs(classes: DataFrame, turn: int) -> DataFrame:
-    """``(a, b, matches)``: pairs of ``classes`` (node, signature, component) that are in different
-    components and agree in enough coordinates."""
-    posted = classes.select("node", "component", F.explode(posting_keys(F.col("signature"), turn)).alias("key"))
-    lists = posted.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    lists = written(lists.filter("low != high").select("key", "n"), "posting-lists")
-    posted = written(posted.join(lists, "key"), "postings")
-    if turn == 0:
-        shared = posted.groupBy("node").agg(F.sum("n").alias("shared"))
-        central = F.max(F.struct("shared", "node", "component"))
-        leaders = posted.join(shared, "node").groupBy("key").agg(central.alias("central"), F.array(*drawn(DRAWN_LEADERS)).alias("drawn"))
-        of = F.concat(F.array(F.struct("central.node", "central.component")), F.transform("drawn", lambda x: F.struct(x["node"], x["component"])))
-    else:
-        leaders = posted.groupBy("key").agg(F.array(*drawn(FINER_LEADERS, "key")).alias("drawn"))
-        of = F.transform("drawn", lambda x: F.struct(x["node"], x["component"]))
-    leaders = written(leaders.select("key", F.explode(F.array_distinct(of)).alias("of")).select("key", "of.*").toDF("key", "leader", "led"), "leaders")
-    apart = (posted["key"] == leaders["key"]) & (posted["component"] != leaders["led"])
-    pairs = posted.join(leaders, apart).select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-    a = classes.select(F.col("node").alias("a"), F.col("signature").alias("sa"))
-    b = classes.select(F.col("node").alias("b"), F.col("signature").alias("sb"))
-    matches = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return pairs.join(a, "a").join(b, "b").select("a", "b", matches.alias("matches")).filter(F.col("matches") >= MATCHES)
+MARKS = [f"m{i}" for i in range(PLANES + PARITY_BITS // 64)]
+
+
+def agreeing(x: str, y: str) -> Column:
+    """In how many coordinates the bits that postings ``x`` and ``y`` carry are equal."""
+    differ = [F.col(f"{x}.{m}").bitwiseXOR(F.col(f"{y}.{m}")) for m in MARKS[:PLANES]]
+    return COORDINATES - F.bit_count(reduce(Column.bitwiseOR, differ))
+
+
+def may_be_similar(x: str, y: str, percent: int) -> Column:
+    """False where the marks of postings ``x`` and ``y`` rule out that their sets are similar enough."""
+    sizes = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    parity = reduce(Column.__add__, [F.bit_count(F.col(f"{x}.{m}").bitwiseXOR(F.col(f"{y}.{m}"))) for m in MARKS[PLANES:]])
+    apart = F.greatest(parity, F.abs(sizes[0] - sizes[1]))
+    return (agreeing(x, y) >= MATCHES) & (apart * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
+
+
+def shared_postings(classes: DataFrame) -> DataFrame:
+    """``(node, key, n, n_shingles, m0..)``: entries of all lists with more than one, with the length of their list."""
+    posted = classes.select("node", F.explode("keys").alias("key"))
+    lists = posted.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    marked = classes.select("node", "n_shingles", *[F.col("marks")[i].alias(m) for i, m in enumerate(MARKS)])
+    return written(posted.join(lists, "key").join(marked, "node"), "postings")
+
+
+def pairs_of(joined: DataFrame) -> DataFrame:
+    """``(a, b, matches)``: each pair of nodes of ``joined`` (x, y) once."""
+    pair = joined.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), agreeing("x", "y").alias("matches"))
+    return pair.distinct()
+
+
+def leader_pairs(posted: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each entry with the leaders of its list."""
+    shared = posted.groupBy("node").agg(F.sum("n").alias("shared"))
+    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(i)), "node"))["node"] for i in range(DRAWN_LEADERS)]
+    leaders = posted.select("key", "node").join(shared, "node").groupBy("key").agg(F.array(F.max(F.struct("shared", "node"))["node"], *drawn).alias("nodes"))
+    leaders = leaders.select("key", F.explode(F.array_distinct("nodes")).alias("node")).join(posted, ["key", "node"])
+    near = (F.col("x.key") == F.col("y.key")) & (F.col("x.node") != F.col("y.node"))
+    return pairs_of(posted.alias("x").join(leaders.alias("y"), near & may_be_similar("x", "y", percent)))
+
+
+def remaining_pairs(posted: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """All pairs of entries of one list that are in different ``components``.
+
+    Entries of the component that most of a list is in are only compared with the others.
+    """
+    entries = posted.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    entries = written(entries, "entries")
+    held = entries.groupBy("key", "component").agg(F.count(F.lit(1)).alias("held"))
+    lists = held.groupBy("key").agg(F.max(F.struct("held", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("several"))
+    entries = written(entries.join(lists.filter("several > 1").drop("several"), "key"), "mixed-lists")
+    others = entries.filter("component != main")
+    apart = F.expr("x.key = y.key and x.component != y.component and (y.component = y.main or x.node < y.node)")
+    return pairs_of(others.alias("x").join(entries.alias("y"), apart & may_be_similar("x", "y", percent)))
 
 
 def group_near_duplicates(
@@ -155,13 +184,15 @@ def group_near_duplicates(
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     sketches = docs.select("id", "text_hash", _sketch(shingle_words)(F.col("text")).alias("s")).select("id", "text_hash", "s.*")
     sketches = written(sketches, "sketches")
-    classes = sketches.filter("node is not null").groupBy("node").agg(
-        F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("of"), F.first("signature").alias("signature")
+    classes = sketches.filter("set_hash is not null").groupBy("set_hash").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("of"), *[F.first(c).alias(c) for c in ("n_shingles", "keys", "marks")]
     )
-    classes = written(classes.select("node", "of.id", "of.text_hash", "signature"), "classes")
-    names = linked_classes(classes, docs, shingle_words, percent)
+    numbered = F.monotonically_increasing_id().alias("node")
+    classes = written(classes.select(numbered, "set_hash", "of.id", "of.text_hash", "n_shingles", "keys", "marks"), "classes")
+    names = classes.select("set_hash", "node").join(linked_classes(classes, docs, shingle_words, percent), "node", "left")
+    names = names.select("set_hash", F.coalesce("component", "node").alias("component"))
 
-    members = sketches.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = sketches.select("id", "n_shingles", "set_hash").join(names, "set_hash", "left")
     members = written(members.select("id", "n_shingles", "component"), "members")
     first = written(members.groupBy("component").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1 and component is not null"), "components")
     # Documents in no group keep a key of their own, so they do not meet in one task.
@@ -172,24 +203,23 @@ def group_near_duplicates(
 
 def linked_classes(classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``(node, component)`` for those of ``classes`` that are like another."""
-    pairs = written(candidate_pairs(classes.withColumn("component", F.col("node")), 0), "candidates")
+    posted = shared_postings(classes)
+    tried = written(leader_pairs(posted, percent), "candidates")
+    links = links_among(tried, classes, docs, shingle_words, percent)
+    components = connected_components(links)
+    rest = remaining_pairs(posted, components, percent).join(tried.select("a", "b"), ["a", "b"], "left_anti")
+    rest = written(rest, "candidates")
+    if rest.isEmpty():
+        return components
+    return connected_components(links.unionAll(links_among(rest, classes, docs, shingle_words, percent)))
+
+
+def links_among(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``(a, b)`` links that connect whatever the similar ones of ``pairs`` connect."""
     texts = written(_texts_of(pairs, classes, docs), "candidate-texts")
     # Most pairs of a large group are needless once the best of each class are joined.
     links = confirmed(best_of_each(pairs), texts, shingle_words, percent)
-    links = links.unionAll(confirmed(pairs_apart(pairs, connected_components(links)), texts, shingle_words, percent))
-
-    # A missed link can only be among classes that are like some leader. The rest is done.
-    known = classes.select("node", "signature").join(texts.select("node"), "node").join(connected_components(links), "node", "left")
-    known = written(known.withColumn("component", F.coalesce("component", "node")), "look-alikes")
-    for turn in range(1, FINER_ROUNDS + 1):
-        found = confirmed(candidate_pairs(known, turn), texts, shingle_words, percent)
-        # Components are joined as wholes: only their names are linked now.
-        a, b = (known.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
-        merged = connected_components(found.join(a, "a").join(b, "b").select("in_a", "in_b").distinct(), "in_a", "in_b")
-        merged = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        known = known.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged")
-        known = written(known, "look-alikes")
-    return known.select("node", "component")
+    return links.unionAll(confirmed(pairs_apart(pairs, connected_components(links)), texts, shingle_words, percent))
 
 
 def best_of_each(pairs: DataFrame) -> DataFrame:
