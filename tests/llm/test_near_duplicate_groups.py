@@ -67,11 +67,23 @@ def test_a_large_family_around_one_text_is_one_group(spark):
     assert got == want
 
 
-def test_near_copies_without_an_original_lose_no_link(spark):
+def copies_without_an_original():
     rng = random.Random(2)
     base = [f"w{rng.randrange(10**6)}" for _ in range(150)]
-    docs = [(i, " ".join(w if rng.random() > edits else f"x{rng.random()}" for w in base)) for i, edits in enumerate([0.02, 0.025, 0.03, 0.035] * 125)]
+    edits = [0.02, 0.025, 0.03, 0.035] * 125
+    return [(i, " ".join(w if rng.random() > share else f"x{rng.random()}" for w in base)) for i, share in enumerate(edits)]
+
+
+def test_near_copies_without_an_original_lose_no_link(spark):
+    docs = copies_without_an_original()
     want = {doc: name for doc, (_, name) in all_pairs(docs, 4).items()}
     groups = N.group_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), shingle_words=4)
     assert {r.doc_id: r.component_id for r in groups.collect()} == want
     assert 100 < len(set(want.values())) < 250
+
+
+def test_one_of_each_group_stays_when_near_copies_are_dropped(spark):
+    docs = copies_without_an_original()
+    want = {name for _, name in all_pairs(docs, N.SHINGLE_WORDS).values()}
+    kept = N.drop_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(want)
