@@ -62,3 +62,11 @@ def test_many_rows_with_the_same_digits(spark):
     parcels = [parcel(i, f"{str(i).translate(letters)}-777", "Lee", None) for i in range(10_000, 20_000)]
     got, rows = matches(spark, [("7-7-7", "Clay", None)] * 50, parcels)
     assert rows == 50 and got == {"7-7-7": (2, 10_000, "owner 10000")}
+
+
+def test_texts_of_a_record_key_are_shuffled_once(spark, capsys):
+    items = spark.createDataFrame([("A-1", "Lee", "1 Main St")], ITEMS)
+    parcels = spark.createDataFrame([parcel(1, "A-1", "Lee", "1 Main St")], PARCELS)
+    prioritized_match(items, parcels, spark.createDataFrame([], ALIAS)).explain()
+    shuffled = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert len(shuffled) > 3 and sum("k_street" in line for line in shuffled) == 1
