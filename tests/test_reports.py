@@ -4,6 +4,7 @@ import itertools
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelspark.plans import auctions, listing
 from parcelspark.operators.positions import row_number_within
@@ -56,3 +57,17 @@ def test_weighted_positions(spark):
     placed = row_number_within(spark.createDataFrame(rows, "g string, i int, n long"), ["g"], [auctions.F.col("i").asc()], weight="n")
     want = {("a", i): sum(j % 4 for j in range(i + 1)) for i in range(200)} | {("b", 1): 7}
     assert {(r.g, r.i): r.position for r in placed.collect()} == want
+
+
+def test_amounts_are_counted_in_the_tasks_that_repeat_them(spark, capsys):
+    # Made-up auctions; two share an amount, one has none.
+    rows = [("lee", "Tax Deed", None, 5), ("lee", "Foreclosure", None, 5), ("clay", "Tax Deed", None, 7), ("clay", None, None, None)]
+    df = spark.createDataFrame(rows, "county string, auction_type string, month date, final_judgment_amount int")
+    counts = auctions.amount_counts(df)
+    cube = df.filter("final_judgment_amount is not null").cube("county", "auction_type", "month").agg(F.grouping_id(), F.count(F.lit(1)))
+    got = counts.groupBy("county", "auction_type", "month", "level").agg(F.sum("n"))
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in cube.collect()}
+    assert {(r.amount, r.n) for r in counts.filter("level = 7").collect()} == {(5, 2), (7, 1)}
+    counts.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(amount" in shuffles[0]
