@@ -55,8 +55,11 @@ def street_county_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.street_match(items, parcels, aliases)
 
 
-def matched_items(spark: SparkSession, tables_dir: str, item_cols: list[str]) -> DataFrame:
+def matched_items(spark: SparkSession, tables_dir: str, item_cols: list[str], routes: tuple[str, ...] = ()) -> DataFrame:
+    """Records with their chosen match; with ``routes`` only those of these routes, and only they are searched for."""
     items, parcels, aliases = _inputs(spark, tables_dir, item_cols)
+    if routes:
+        items = route_columns(items).filter(F.col("route").isin(*routes)).select(*item_cols)
     return M.prioritized_match(items, parcels, aliases)
 
 
@@ -96,15 +99,15 @@ def second_source_match_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def routed_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record with its route, owner flag and chosen match."""
-    df = matched_items(spark, tables_dir, ROUTE_INPUT)
+def routed_matches(spark: SparkSession, tables_dir: str, *routes: str) -> DataFrame:
+    """Every record, or every one of ``routes``, with its route, owner flag and chosen match."""
+    df = matched_items(spark, tables_dir, ROUTE_INPUT, routes)
     return missing_owner(route_columns(df))
 
 
 def compare_and_act(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decisions and new values for records whose amounts were compared."""
-    df = decide(routed_matches(spark, tables_dir).filter(F.col("route").isin("lt", "gt", "eq")))
+    df = decide(routed_matches(spark, tables_dir, "lt", "gt", "eq"))
     df = df.withColumns(owner_from_match())
     just = money("match_just_value")
     owner = F.col("take_owner") & F.col("matched")
@@ -118,7 +121,7 @@ def compare_and_act(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recover_missing_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assessed value (and owner, when unknown) recovered for records without a value."""
-    df = decide(routed_matches(spark, tables_dir).filter(F.col("route") == "b3"))
+    df = decide(routed_matches(spark, tables_dir, "b3"))
     df = df.withColumns(owner_from_match())
     owner = F.col("missing_owner") & F.col("matched")
     return df.select(

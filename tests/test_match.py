@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
 from parcelspark.operators.match import prioritized_match
+from parcelspark.plans import reconcile
+from tests.fixtures import write
 
 ITEMS = "parcel_id string, county string, property_street string"
 PARCELS = (
@@ -70,3 +74,18 @@ def test_texts_of_a_record_key_are_shuffled_once(spark, capsys):
     prioritized_match(items, parcels, spark.createDataFrame([], ALIAS)).explain()
     shuffled = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
     assert len(shuffled) > 3 and sum("k_street" in line for line in shuffled) == 1
+
+
+def test_only_records_without_a_value_are_searched_for_when_recovering(spark, tmp_path, capsys):
+    # Made-up records: the first has both amounts, the second lacks its assessed value.
+    known = dict.fromkeys(reconcile.ROUTE_INPUT, "x") | {"parcel_id": "A-1", "assessed_value": "$5", "final_judgment_amount": "$9"}
+    write(str(tmp_path), "auction_items", pd.DataFrame([known, known | {"parcel_id": "B-2", "assessed_value": None}]))
+    lines = [parcel(1, "A-1", "x", "s"), parcel(2, "B-2", "x", "s")]
+    parcels = pd.DataFrame(lines, columns=[c.split()[0] for c in PARCELS.split(", ")])
+    write(str(tmp_path), "parcel_records", parcels.astype({"mailing_address": "str", "just_value": "str"}))
+    write(str(tmp_path), "county_alias", pd.DataFrame([("y", "lookup", "z")], columns=["county", "target", "alias"]))
+    df = reconcile.recover_missing_value(spark, str(tmp_path))
+    df.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if " Filter " in line and "assessed_value" in line]
+    assert len(filters) == 2
+    assert [(r.matched, str(r.recovered)) for r in df.collect()] == [(True, "2.00")]
