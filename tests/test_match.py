@@ -89,3 +89,9 @@ def test_only_records_without_a_value_are_searched_for_when_recovering(spark, tm
     filters = [line for line in capsys.readouterr().out.splitlines() if " Filter " in line and "assessed_value" in line]
     assert len(filters) == 2
     assert [(r.matched, str(r.recovered)) for r in df.collect()] == [(True, "2.00")]
+
+
+def test_reconciled_records_shuffle_their_keys_as_numbers(spark, sf001, capsys):
+    reconcile.reconciled(spark, sf001).explain()
+    shuffled = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert sum("k_street" in line for line in shuffled) == 1
