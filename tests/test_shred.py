@@ -74,3 +74,13 @@ def test_values_joined_and_listed(spark):
     assert row.spaced == "A one B two C"
     assert row.commas == "A one, , B two, C"
     assert row.none == ""
+
+
+def test_pages_of_one_split_are_parsed_in_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from parcelspark.operators.shred import shred_pages
+
+    pages = spark.range(200).select(F.col("id").alias("page_id"), F.lit("<p>made-up page</p>").alias("html")).coalesce(1)
+    tasks = shred_pages(pages).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and sum(r["count"] for r in tasks) == 200
