@@ -55,12 +55,9 @@ def street_county_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.street_match(items, parcels, aliases)
 
 
-def matched_items(spark: SparkSession, tables_dir: str, item_cols: list[str], routes: tuple[str, ...] = ()) -> DataFrame:
-    """Records with their chosen match; with ``routes`` only those of these routes, and only they are searched for."""
-    items, parcels, aliases = _inputs(spark, tables_dir, item_cols)
-    if routes:
-        items = route_columns(items).filter(F.col("route").isin(*routes)).select(*item_cols)
-    return M.prioritized_match(items, parcels, aliases)
+def matched_items(spark: SparkSession, tables_dir: str, item_cols: list[str]) -> DataFrame:
+    """Records with their chosen match."""
+    return M.prioritized_match(*_inputs(spark, tables_dir, item_cols))
 
 
 def prioritized_parcel_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,9 +97,16 @@ def second_source_match_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def routed_matches(spark: SparkSession, tables_dir: str, *routes: str) -> DataFrame:
-    """Every record, or every one of ``routes``, with its route, owner flag and chosen match."""
-    df = matched_items(spark, tables_dir, ROUTE_INPUT, routes)
-    return missing_owner(route_columns(df))
+    """Every record, or every one of ``routes``, with its route, owner flag and chosen match.
+
+    Records are routed before they are matched, so the texts that only their route and
+    their keys are made from aren't shuffled with them.
+    """
+    items, parcels, aliases = _inputs(spark, tables_dir, ROUTE_INPUT)
+    items = missing_owner(route_columns(items))
+    if routes:
+        items = items.filter(F.col("route").isin(*routes))
+    return M.prioritized_match(items, parcels, aliases)
 
 
 def compare_and_act(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,3 +95,11 @@ def test_reconciled_records_shuffle_their_keys_as_numbers(spark, sf001, capsys):
     reconcile.reconciled(spark, sf001).explain()
     shuffled = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
     assert sum("k_street" in line for line in shuffled) == 1
+
+
+def test_texts_that_only_route_a_record_are_not_shuffled_with_it(spark, sf001, capsys):
+    reconcile.reconciled(spark, sf001).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffled = [step for step in steps if "hashpartitioning(r1#" in step]
+    assert len(shuffled) == 1 and "current_address#" in shuffled[0]
+    assert not any(c + "#" in shuffled[0] for c in ("parcel_id", "property_street", "assessed_value", "final_judgment_amount"))
