@@ -7,12 +7,13 @@ in at most ``DISTANCE`` bits are linked.
 * A fingerprint is cut into ``BLOCKS`` blocks. Wherever at most ``DISTANCE`` bits differ,
   all but ``DISTANCE`` blocks are equal, so a close pair meets under one of the ways to
   choose these. Fingerprints are joined on them and the pairs' bits are counted.
-* More than ``FEW`` fingerprints under one key are a family of near-copies, or texts much
-  like one. They aren't paired. Two fingerprints are at most ``DISTANCE`` bits apart
-  exactly when some value is at most half as far from both; so each posts all values
-  that near to it, and those that share a value are linked in a chain. That takes the
-  same number of rows for each member, and no value can have more members than there are
-  ways to flip that many bits.
+* In each such list, sorted, neighbours that are close are linked first. That takes one row
+  for each entry and joins most of a family of near-copies. Lists whose entries are all in
+  one component by then need nothing more; in the others, pairs across components are compared.
+* Entries of a mixed list of more than ``PAIRED`` aren't paired. Two fingerprints are at most
+  ``DISTANCE`` bits apart exactly when some value is at most half as far from both; so each
+  posts all values that near to it, and those that share a value are linked in a chain. There
+  are ``PAIRED`` such values, so no fingerprint costs more than that many steps in a list.
 
 With 7 blocks a key has 27 bits. Beyond a billion documents choose more blocks, or chance
 alone fills the keys: 8 blocks give 32 bits under 70 keys, 10 blocks 38 bits under 210.
@@ -21,6 +22,7 @@ alone fills the keys: 8 blocks give 32 bits under 70 keys, 10 blocks 38 bits und
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,8 @@ HASH_SEED = 42
 BITS = 64
 DISTANCE = 4
 BLOCKS = 7
-FEW = 8
+# Values at most half of ``DISTANCE`` bits from a fingerprint.
+PAIRED = sum(comb(BITS, n) for n in range(DISTANCE // 2 + 1))
 # Shingles whose bits are counted at a time.
 COUNTED = 1 << 15
 
@@ -103,7 +106,11 @@ def nearby_values(value: Column) -> Column:
     return F.transform(F.lit(np.array(flips, np.uint64).view(np.int64)), lambda flip: value.bitwiseXOR(flip))
 
 
-def close_links(fingerprints: DataFrame, blocks: int = BLOCKS) -> DataFrame:
+def close(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= DISTANCE
+
+
+def close_links(fingerprints: DataFrame, blocks: int = BLOCKS, paired: int = PAIRED) -> DataFrame:
     """``(a, b)`` links between close ``fingerprints`` (node, all different).
 
     Not every close pair is listed, but every one is connected through links.
@@ -113,11 +120,24 @@ def close_links(fingerprints: DataFrame, blocks: int = BLOCKS) -> DataFrame:
     sizes = written(posted.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "block-sizes")
     posted = written(posted.join(sizes, key), "shared-blocks")
 
-    few = posted.filter(F.col("n") <= FEW)
-    pairs = few.withColumnRenamed("node", "a").join(few.select(F.col("node").alias("b"), *key), key).filter("a < b")
-    pairs = pairs.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= DISTANCE).select("a", "b")
+    before = F.lag("node").over(Window.partitionBy(*key).orderBy("node"))
+    neighbours = written(posted.select(before.alias("a"), F.col("node").alias("b")).filter(close("a", "b")).distinct(), "close-neighbours")
+    return neighbours.unionAll(links_across(posted, connected_components(neighbours), paired))
+
+
+def links_across(posted: DataFrame, components: DataFrame, paired: int) -> DataFrame:
+    """Links that connect all close entries of one list (way, bits) that are in different ``components``."""
+    key = ["way", "bits"]
+    entries = posted.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    entries = written(entries, "block-entries")
+    mixed = entries.groupBy(*key).agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    entries = written(entries.join(mixed.select(*key), key), "mixed-blocks")
+
+    few = entries.filter(F.col("n") <= paired)
+    a, b = (few.select(*key, F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
+    pairs = a.join(b, key).filter("a < b and in_a != in_b").filter(close("a", "b")).select("a", "b")
 
-    many = posted.filter(F.col("n") > FEW).select("node").distinct()
+    many = entries.filter(F.col("n") > paired).select("node").distinct()
     near = many.select("node", F.explode(nearby_values(F.col("node"))).alias("value"))
     chain = near.select(F.lag("node").over(Window.partitionBy("value").orderBy("node")).alias("a"), F.col("node").alias("b"))
     return pairs.unionAll(chain.filter("a is not null")).distinct()

@@ -70,3 +70,29 @@ def test_rows_without_id_and_empty_tables(spark):
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.group_by_fingerprint(rows).collect())
     assert got == [(0, 0), (0, 9), (9, 9)]
     assert simhash.group_by_fingerprint(rows.limit(0)).count() == 0
+
+
+def a_family_of_fingerprints(spark):
+    rng = random.Random(7)
+    values = {sum(1 << bit for bit in rng.sample(range(64), rng.randrange(7))) for _ in range(400)}
+    return spark.createDataFrame([(v - (v >> 63 << 64),) for v in values], "node long"), sorted(values)
+
+
+@pytest.mark.parametrize("paired", [simhash.PAIRED, 5])
+def test_links_of_a_family_connect_all_close_pairs(spark, paired):
+    nodes, values = a_family_of_fingerprints(spark)
+    links = simhash.close_links(nodes, paired=paired)
+    names = {r.node: r.component for r in simhash.connected_components(links).collect()}
+    groups = {}
+    for v, name in zip(values, plain_components(values, range(len(values)))):
+        node = v - (v >> 63 << 64)
+        groups.setdefault(name, set()).add(names.get(node, node))
+    assert all(len(found) == 1 for found in groups.values())
+    assert len(set.union(*groups.values())) == len(groups) > 1
+
+
+def test_a_family_is_linked_by_few_rows_for_each_member(spark):
+    """Every two of these are close, so all pairs would be 60 links for each."""
+    values = [0] + [1 << bit for bit in range(63)] + [3 << bit for bit in range(57)]
+    links = simhash.close_links(spark.createDataFrame([(v,) for v in values], "node long"))
+    assert links.count() <= 10 * len(values)
