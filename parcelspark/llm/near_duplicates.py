@@ -6,11 +6,12 @@ are joined at once; the rest works on one row for each class.
 * A signature has ``COORDINATES`` MinHash values, and a class is posted under the first
   ``POSTED`` of them. Two sets with the similarity sought agree in each with a chance of
   four in five, so one pair in 10**11 shares no list. Lists with one entry are skipped.
-* First each list's entries are compared with a few leaders: the class whose values are
-  shared most, around which copies of one text lie, and some drawn by hash. That joins most
-  of a large group with few rows for each member.
+* First each list's entries are compared with the class whose values are shared most, around
+  which copies of one text lie, and with their neighbours in the order of two other values,
+  which are likely to agree in more. That joins most of a large group with few rows for each member.
 * Then every list that still has entries of several components is compared in full: all
-  its pairs across components, so no link between two components is left out.
+  its pairs across components, so no link between two components is left out. A pair is made
+  only in the first list that both classes are in.
 * Two marks of each class rule pairs out inside the join. The parity of how many shingles
   fall on each of ``PARITY_BITS`` places differs in no more places than the sets have
   shingles apart, so it never rules out a link. ``PLANES`` bits of all coordinates tell
@@ -26,7 +27,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelspark.llm.tables import free_name, written
@@ -41,7 +42,7 @@ POSTED = 16
 MATCHES = 32
 PLANES = 4
 PARITY_BITS = 512
-DRAWN_LEADERS = 3
+NEIGHBOURS = 3
 
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -131,8 +132,13 @@ def may_be_similar(x: str, y: str, percent: int) -> Column:
 
 
 def shared_postings(classes: DataFrame) -> DataFrame:
-    """``(node, key, n, n_shingles, m0..)``: entries of all lists with more than one, with the length of their list."""
-    posted = classes.select("node", F.explode("keys").alias("key"))
+    """``(node, key, turn, n, n_shingles, m0..)``: entries of all lists with more than one, with the length of their list.
+
+    ``turn`` holds the values of the next two coordinates; entries that agree there are neighbours in its order.
+    """
+    posted = classes.select("node", "keys", F.posexplode("keys").alias("i", "key"))
+    after = [F.col("keys")[(F.col("i") + k) % POSTED].bitwiseAND(F.lit((1 << 32) - 1)) for k in (1, 2)]
+    posted = posted.select("node", "key", F.shiftleft(after[0], 32).bitwiseOR(after[1]).alias("turn"))
     lists = posted.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     marked = classes.select("node", "n_shingles", *[F.col("marks")[i].alias(m) for i, m in enumerate(MARKS)])
     return written(posted.join(lists, "key").join(marked, "node"), "postings")
@@ -145,28 +151,41 @@ def pairs_of(joined: DataFrame) -> DataFrame:
 
 
 def leader_pairs(posted: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each entry with the leaders of its list."""
+    """Pairs of each entry with the leader of its list."""
     shared = posted.groupBy("node").agg(F.sum("n").alias("shared"))
-    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(i)), "node"))["node"] for i in range(DRAWN_LEADERS)]
-    leaders = posted.select("key", "node").join(shared, "node").groupBy("key").agg(F.array(F.max(F.struct("shared", "node"))["node"], *drawn).alias("nodes"))
-    leaders = leaders.select("key", F.explode(F.array_distinct("nodes")).alias("node")).join(posted, ["key", "node"])
+    leaders = posted.select("key", "node").join(shared, "node").groupBy("key").agg(F.max(F.struct("shared", "node"))["node"].alias("node"))
+    leaders = leaders.join(posted, ["key", "node"])
     near = (F.col("x.key") == F.col("y.key")) & (F.col("x.node") != F.col("y.node"))
     return pairs_of(posted.alias("x").join(leaders.alias("y"), near & may_be_similar("x", "y", percent)))
 
 
-def remaining_pairs(posted: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """All pairs of entries of one list that are in different ``components``.
+def neighbour_pairs(posted: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each entry with the ``NEIGHBOURS`` before it in its list."""
+    entry = F.struct("node", "n_shingles", *MARKS)
+    order = Window.partitionBy("key").orderBy("turn", "node")
+    before = F.array(*[F.lag(entry, k).over(order) for k in range(1, NEIGHBOURS + 1)])
+    return pairs_of(posted.select(entry.alias("x"), before.alias("before")).select("x", F.explode("before").alias("y")).filter(may_be_similar("x", "y", percent)))
+
+
+def remaining_pairs(posted: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """All pairs of entries of one list that are in different ``components``, each from the first list that has both.
 
     Entries of the component that most of a list is in are only compared with the others.
     """
-    entries = posted.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    entries = posted.drop("turn", "n").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     entries = written(entries, "entries")
     held = entries.groupBy("key", "component").agg(F.count(F.lit(1)).alias("held"))
     lists = held.groupBy("key").agg(F.max(F.struct("held", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("several"))
-    entries = written(entries.join(lists.filter("several > 1").drop("several"), "key"), "mixed-lists")
-    others = entries.filter("component != main")
+    keys = [f"k{i}" for i in range(POSTED - 1)]
+    all_keys = classes.select("node", *[F.col("keys")[i].alias(k) for i, k in enumerate(keys)])
+    entries = written(entries.join(lists.filter("several > 1").drop("several"), "key").join(all_keys, "node"), "mixed-lists")
+    # Nothing is null here. Where Spark knows that, it compares a pair in half the time.
+    entries = entries.select(*[F.coalesce(c, F.lit(-1)).alias(c) for c in entries.columns])
+    # Keys ascend with their coordinate. Those of this list and later ones become a value that no key has.
+    others = entries.filter("component != main").withColumns({k: F.when(F.col(k) < F.col("key"), F.col(k)).otherwise(-1) for k in keys})
     apart = F.expr("x.key = y.key and x.component != y.component and (y.component = y.main or x.node < y.node)")
-    return pairs_of(others.alias("x").join(entries.alias("y"), apart & may_be_similar("x", "y", percent)))
+    met = reduce(Column.__or__, [F.col(f"x.{k}") == F.col(f"y.{k}") for k in keys])
+    return pairs_of(others.alias("x").join(entries.alias("y"), apart & may_be_similar("x", "y", percent) & ~met))
 
 
 def group_near_duplicates(
@@ -204,10 +223,10 @@ def group_near_duplicates(
 def linked_classes(classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``(node, component)`` for those of ``classes`` that are like another."""
     posted = shared_postings(classes)
-    tried = written(leader_pairs(posted, percent), "candidates")
+    tried = written(leader_pairs(posted, percent).unionAll(neighbour_pairs(posted, percent)).distinct(), "candidates")
     links = links_among(tried, classes, docs, shingle_words, percent)
     components = connected_components(links)
-    rest = remaining_pairs(posted, components, percent).join(tried.select("a", "b"), ["a", "b"], "left_anti")
+    rest = remaining_pairs(posted, classes, components, percent).join(tried.select("a", "b"), ["a", "b"], "left_anti")
     rest = written(rest, "candidates")
     if rest.isEmpty():
         return components

@@ -82,6 +82,21 @@ def test_near_copies_without_an_original_lose_no_link(spark):
     assert 100 < len(set(want.values())) < 250
 
 
+def test_pairs_across_components_are_made_once(spark, monkeypatch):
+    """Most of these pairs share a dozen lists."""
+    made, pairs_of = [], N.pairs_of
+
+    def counted(joined):
+        pairs = pairs_of(joined)
+        made.append((joined.count(), pairs.count()))
+        return pairs
+
+    monkeypatch.setattr(N, "pairs_of", counted)
+    N.group_near_duplicates(spark.createDataFrame(copies_without_an_original(), "doc_id long, text string"), shingle_words=4)
+    rows, pairs = made[-1]
+    assert rows == pairs > 0
+
+
 def test_one_of_each_group_stays_when_near_copies_are_dropped(spark):
     docs = copies_without_an_original()
     want = {name for _, name in all_pairs(docs, N.SHINGLE_WORDS).values()}
